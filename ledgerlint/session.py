@@ -46,7 +46,7 @@ def work_dir(spark: SparkSession) -> str:
     session's warehouse folder (the cluster's shared table store) is used and
     registered as the checkpoint folder, so ``DataFrame.checkpoint`` works.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         conf_dir = jdir.get() if jdir.isDefined() else None
@@ -54,7 +54,6 @@ def work_dir(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf_dir = warehouse.rstrip("/") + "/_ledgerlint_work"
         spark.sparkContext.setCheckpointDir(conf_dir)
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
     return conf_dir.rstrip("/")
 
 

@@ -34,3 +34,22 @@ def shared_tax_ids_sql() -> str:
             "list_sort(list_distinct(list(party_type || ':' || party_id))) AS party_ids FROM (" +
             reference_sql("validate_tax_ids") + ") v WHERE validation_status LIKE '%\\_OK' ESCAPE '\\' "
             "GROUP BY ALL HAVING count(*) >= 2")
+
+
+def dirty_text_summary_sql() -> str:
+    ws = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    return f"""
+WITH part AS (SELECT DISTINCT ON (contract, catalog_no) * FROM sales_part),
+dirty AS ({reference_sql('find_dirty_text')}),
+cleanup AS ({reference_sql('catalog_desc_cleanup')})
+SELECT p.contract, count(*) AS parts,
+  count(d.catalog_no) AS selected,
+  count(*) FILTER (WHERE regexp_matches(p.catalog_desc, '^{ws}') OR regexp_matches(p.catalog_desc, '{ws}\\z')) AS edge_ws,
+  count(*) FILTER (WHERE regexp_matches(p.catalog_desc, '[\\x{{9}}\\x{{A}}\\x{{D}}]')) AS ctrl,
+  count(*) FILTER (WHERE regexp_matches(p.catalog_desc, '[\\x{{A0}}\\x{{2007}}\\x{{202F}}]')) AS nbsp,
+  count(*) FILTER (WHERE regexp_matches(p.catalog_desc, '[\\x{{200B}}-\\x{{200D}}\\x{{FEFF}}]')) AS zero_width,
+  count(*) FILTER (WHERE c.catalog_no IS NOT NULL AND c.old_desc IS DISTINCT FROM c.new_desc) AS changed
+FROM part p
+LEFT JOIN dirty d USING (contract, catalog_no)
+LEFT JOIN cleanup c USING (contract, catalog_no)
+GROUP BY p.contract"""
