@@ -53,3 +53,22 @@ FROM part p
 LEFT JOIN dirty d USING (contract, catalog_no)
 LEFT JOIN cleanup c USING (contract, catalog_no)
 GROUP BY p.contract"""
+
+
+def fx_rate_history_sql() -> str:
+    return f"""
+WITH e AS ({reference_sql('read_fx_tables')}),
+dated AS (SELECT * FROM e WHERE valid_from IS NOT NULL),
+newest AS (
+  SELECT * FROM dated
+  QUALIFY (fetched_at, doc_id) = max((fetched_at, doc_id)) OVER (PARTITION BY rate_table, valid_from)
+),
+last_entry AS (
+  SELECT * FROM newest
+  QUALIFY row_number() OVER (PARTITION BY rate_table, valid_from, currency_code
+                             ORDER BY table_no DESC, entry_no DESC) = 1
+)
+SELECT rate_table, valid_from, currency_code,
+       CAST(coalesce(CAST(mid AS DECIMAL(19,9)), (coalesce(bid, 0) + coalesce(ask, 0)) / 2) AS DECIMAL(19,9)) AS currency_rate,
+       CASE WHEN currency_code IN ('JPY', 'HUF', 'ISK') THEN 100 ELSE 1 END AS conv_factor, doc_id
+FROM last_entry"""
