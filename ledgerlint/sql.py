@@ -72,3 +72,14 @@ SELECT rate_table, valid_from, currency_code,
        CAST(coalesce(CAST(mid AS DECIMAL(19,9)), (coalesce(bid, 0) + coalesce(ask, 0)) / 2) AS DECIMAL(19,9)) AS currency_rate,
        CASE WHEN currency_code IN ('JPY', 'HUF', 'ISK') THEN 100 ELSE 1 END AS conv_factor, doc_id
 FROM last_entry"""
+
+
+def registry_worklist_sql() -> str:
+    return f"""
+SELECT nip, count(*) AS gaps FROM ({reference_sql('registry_gaps')}) g
+WHERE regexp_full_match(coalesce(nip, ''), '[0-9]{{10}}')
+  AND (6*CAST(substr(nip,1,1) AS INT) + 5*CAST(substr(nip,2,1) AS INT) + 7*CAST(substr(nip,3,1) AS INT)
+     + 2*CAST(substr(nip,4,1) AS INT) + 3*CAST(substr(nip,5,1) AS INT) + 4*CAST(substr(nip,6,1) AS INT)
+     + 5*CAST(substr(nip,7,1) AS INT) + 6*CAST(substr(nip,8,1) AS INT) + 7*CAST(substr(nip,9,1) AS INT)) % 11
+     = CAST(substr(nip,10,1) AS INT)
+GROUP BY nip"""
