@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def chunked_prefix_sums(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str],
+def chunked_prefix_sums(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence,
                         sums: Mapping[str, Column]) -> DataFrame:
     """Add inclusive running sums ``sums`` (name -> integer Column) per
     ``keys`` in ``order``. ``chunk`` must not decrease along ``order``."""
