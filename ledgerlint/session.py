@@ -63,3 +63,16 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, kind, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The frame is persisted first so writing the checkpoint does not compute
+    it a second time, and released once the checkpoint files exist.
+    """
+    work_dir(df.sparkSession)
+    kept = df.persist()
+    done = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return done
