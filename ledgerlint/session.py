@@ -68,8 +68,9 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
 def materialize(df):
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 
-    The frame is persisted first so writing the checkpoint does not compute
-    it a second time, and released once the checkpoint files exist.
+    Used where one intermediate result feeds several consumers (so it is
+    computed once) or where lineage grows long. The frame is persisted while
+    the checkpoint is written, so it is not computed twice, then released.
     """
     work_dir(df.sparkSession)
     kept = df.persist()
