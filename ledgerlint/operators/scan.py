@@ -33,16 +33,3 @@ def chunked_prefix_sums(df: DataFrame, keys: Sequence[str], chunk: str, order: S
     out = joined.select(*df.columns, *[(F.col(f"_l_{name}") + F.col(f"_o_{name}")).alias(name) for name in sums])
     return out
 
-
-def chunked_lag(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str],
-                col: str, name: str) -> DataFrame:
-    """Add ``name``: the previous row's ``col`` per ``keys`` in ``order``
-    (NULL on a key's first row), crossing chunk boundaries."""
-    local = Window.partitionBy(*keys, chunk).orderBy(*order)
-    staged = df.withColumn("_lag", F.lag(col).over(local)) \
-               .withColumn("_first", F.row_number().over(local) == 1)
-    last = staged.groupBy(*keys, chunk).agg(F.max_by(col, F.struct(*order)).alias("_last"))
-    prev = Window.partitionBy(*keys).orderBy(chunk)
-    carried = last.select(*keys, chunk, F.lag("_last").over(prev).alias("_carry"))
-    joined = staged.join(carried, [*keys, chunk])
-    return joined.select(*df.columns, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")).alias(name))
