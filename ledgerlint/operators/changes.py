@@ -65,3 +65,14 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     new_table = staged.where(has_row | has_change).select(*out_cols)
     outcomes = staged.where(has_change).select(*keys, F.col("_status").alias("status"))
     return new_table, outcomes
+
+
+def run_summary(outcomes: DataFrame, by: Sequence[str], ok: Column) -> DataFrame:
+    """Per group: total outcomes, successful ones (``ok`` true) and errors.
+
+    One aggregation with partial aggregation before its shuffle, so a group
+    holding most of the outcomes is still counted in parallel.
+    """
+    return outcomes.groupBy(*by).agg(F.count(F.lit(1)).alias("total"),
+                                     F.count_if(ok).alias("ok"),
+                                     F.count_if(~F.coalesce(ok, F.lit(False))).alias("errors"))
