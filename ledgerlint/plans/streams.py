@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlint.operators import sensors as ops
 from ledgerlint.session import fresh_path
 from ledgerlint.sources.tables import read_table
-from ledgerlint.streaming.alerts import read_output, run_alert_stream
+from ledgerlint.streaming.alerts import final_state, read_output, run_alert_stream, write_states_files
 
 
 def _run(spark: SparkSession, tables_dir: str) -> str:
+    """Run the stream to the end of the landed replies, then save the
+    per-fleet state files next to its sinks."""
     out_dir = fresh_path(spark, "alert_stream")
-    run_alert_stream(spark, tables_dir, read_table(spark, tables_dir, "watcher_files"), out_dir,
-                     checkpoint=f"{out_dir}/_checkpoint")
+    files = read_table(spark, tables_dir, "watcher_files")
+    run_alert_stream(spark, tables_dir, files, out_dir, checkpoint=f"{out_dir}/_checkpoint")
+    rules = ops.read_device_rules(files)
+    saved = ops.read_alert_state(files)
+    start = ops.resolve_alert_state(rules, saved)
+    write_states_files(final_state(spark, out_dir, start, saved), f"{out_dir}/states")
     return out_dir
 
 

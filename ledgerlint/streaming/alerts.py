@@ -12,7 +12,8 @@ One ``foreachBatch`` sink writes each micro-batch's outputs into folders
 named by batch id with overwrite, so a batch replayed after a failure
 replaces its own output instead of adding rows: fired alerts, the outbox
 of delivered fault records (debug fleets excluded) and the quarantine of
-unusable readings.
+unusable readings, and the latest state of each device touched by the
+batch (from which the per-fleet ``states.csv`` files are written).
 """
 
 from __future__ import annotations
@@ -86,6 +87,10 @@ def _device_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                         "alert_open": is_open})
     if last_polled is not None:
         state.update((last, retry, is_open, last_polled, last_id))
+        first = pdf.iloc[0]
+        out.append(dict(kind="STATE", reading_id=last_id, fleet=first["fleet"], object_id=first["object_id"],
+                        name=first["name"], state_key=first["state_key"], polled_us=last_polled, landed_us=None,
+                        body=None, reason=None, value_text=last, retry_qty=retry, alert_open=is_open))
     yield pd.DataFrame(out, columns=_OUT_COLUMNS)
 
 
@@ -119,6 +124,10 @@ def _sink(spark: SparkSession, out_dir: str, rules: DataFrame, settings: DataFra
         written = spark.read.parquet(f"{out_dir}/alerts/batch={batch_id}")
         written.where("delivered").drop("delivered") \
                .write.mode("overwrite").parquet(f"{out_dir}/outbox/batch={batch_id}")
+        events.where(F.col("kind") == "STATE").select(
+            "fleet", "state_key", F.col("value_text").alias("last_value"), "retry_qty", "alert_open",
+            F.lit(batch_id).cast("long").alias("batch_id")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
         events.where(F.col("kind") == "REJECT").select(
             "reading_id", "fleet", "object_id", "name", F.timestamp_micros("polled_us").alias("polled_at"),
             F.timestamp_micros("landed_us").alias("landed_at"), "body", "reason") \
@@ -145,6 +154,30 @@ def run_alert_stream(spark: SparkSession, source_dir: str, files: DataFrame, out
     query.awaitTermination()
 
 
+def final_state(spark: SparkSession, out_dir: str, start: DataFrame, saved: DataFrame) -> DataFrame:
+    """Alert state of every key after the stream: the latest state each
+    device reached (by batch id), else its starting state, plus saved rows
+    no device used."""
+    states = read_output(spark, out_dir, "state")
+    latest = states.groupBy("fleet", "state_key").agg(
+        F.max_by(F.struct("last_value", "retry_qty", "alert_open"), "batch_id").alias("s"))
+    devices = start.join(latest, ["fleet", "state_key"], "left").select(
+        "fleet", "state_key", F.col("rule_order"), F.col("origin"),
+        F.when(F.col("s").isNotNull(), F.col("s.last_value")).otherwise(F.col("last_value")).alias("last_value"),
+        F.coalesce(F.col("s.retry_qty"), F.col("retry_qty")).alias("retry_qty"),
+        F.coalesce(F.col("s.alert_open"), F.col("alert_open")).alias("alert_open"))
+    as_history = devices.select("fleet", "state_key", F.col("last_value").alias("value_text"), "retry_qty",
+                                "alert_open", F.lit(None).cast("timestamp").alias("polled_at"),
+                                F.lit(None).cast("long").alias("reading_id"))
+    return ops.final_alert_state(start, as_history, saved)
+
+
+def write_states_files(state: DataFrame, path: str) -> None:
+    """One ``states.csv`` text per fleet under ``path`` (folders ``fleet=<id>``)."""
+    ops.states_file_lines(state).repartition("fleet").sortWithinPartitions("fleet", "line_no") \
+       .select("fleet", "line").write.partitionBy("fleet").text(path)
+
+
 def read_output(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """All micro-batch outputs of one kind (alerts, outbox or quarantine)."""
     return spark.read.parquet(f"{out_dir}/{kind}").drop("batch")

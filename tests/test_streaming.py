@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlint.sources.tables import read_table
-from ledgerlint.streaming.alerts import read_output, run_alert_stream, step
+from ledgerlint.streaming.alerts import final_state, read_output, run_alert_stream, step
 
 
 def test_step_rule():
@@ -35,6 +35,14 @@ def _outputs(spark, out):
             for kind in ("alerts", "outbox", "quarantine")}
 
 
+def _final(spark, tables, out):
+    from ledgerlint.operators import sensors as ops
+    files = read_table(spark, tables, "watcher_files")
+    rules = ops.read_device_rules(files)
+    saved = ops.read_alert_state(files)
+    return sorted(map(tuple, final_state(spark, out, ops.resolve_alert_state(rules, saved), saved).collect()), key=str)
+
+
 def test_batches_and_restart_match_one_run(spark, sf_small):
     files = read_table(spark, sf_small, "watcher_files")
     one = tempfile.mkdtemp(prefix="stream-one-")
@@ -50,3 +58,4 @@ def test_batches_and_restart_match_one_run(spark, sf_small):
         os.link(f"{split}/in/sensor_responses_{p:03d}.parquet", f"{staged}/in/sensor_responses_{p:03d}.parquet")
     run_alert_stream(spark, f"{staged}/in", files, f"{staged}/out", f"{staged}/ckpt", max_files_per_trigger=1)
     assert _outputs(spark, f"{staged}/out") == _outputs(spark, f"{one}/out")
+    assert _final(spark, sf_small, f"{staged}/out") == _final(spark, sf_small, f"{one}/out")
