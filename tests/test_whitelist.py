@@ -119,3 +119,13 @@ def test_publish_reuses_a_complete_day(spark, sf_small):
     want = plans.whitelist_index(spark, sf_small).where("snapshot_date = date'2026-09-15'")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, want.collect()))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_inputs_match_reference_sql(spark, request, which):
+    from ledgerlint import sql
+    from tests.oracle import assert_same
+    tables = request.getfixturevalue(which)
+    assert_same(plans.payment_lines(spark, tables), tables, sql.reference_sql("payment_lines"))
+    assert_same(plans.whitelist_index(spark, tables), tables, sql.reference_sql("whitelist_index"))
+    assert_same(plans.read_whitelist(spark, tables), tables, sql.reference_sql("read_whitelist"))
