@@ -208,3 +208,18 @@ def uk_vat_exceptions_sql() -> str:
     s = "list_sum([d[i] * [8,7,6,5,4,3,2,10,1][i] for i in range(1, 10)])"
     return _single_country_sql("'UNITED KINGDOM'", "GB", "^([0-9]{8}|[0-9]{9}|[0-9]{12})$", "^GB([0-9]{9})",
                                f"{s} % 97 = 0 OR ({s} + 55) % 97 = 0", "uk_vat_validation", keep_p=True)
+
+
+def split_by_cache_sql() -> str:
+    return f"""
+WITH w AS ({registry_worklist_sql()}),
+c AS (
+  SELECT * FROM registry_cache
+  QUALIFY row_number() OVER (PARTITION BY nip ORDER BY checked_at DESC,
+      CASE status WHEN 'FOUND' THEN 0 WHEN 'NOT_FOUND' THEN 1 WHEN 'ERROR' THEN 2 ELSE 3 END) = 1
+)
+SELECT w.nip,
+       CASE WHEN c.checked_at >= TIMESTAMPTZ '2026-09-15 00:00:00+00' - INTERVAL 30 DAY THEN 'fresh' ELSE 'due' END
+         AS state,
+       c.checked_at, c.status AS cached_status
+FROM w LEFT JOIN c USING (nip)"""

@@ -68,6 +68,7 @@ def test_gaps_match_reference_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same(plans.registry_gaps(spark, tables), tables, sql.reference_sql("registry_gaps"))
     assert_same(plans.registry_worklist(spark, tables), tables, sql.registry_worklist_sql())
+    assert_same(plans.split_by_cache(spark, tables), tables, sql.split_by_cache_sql())
 
 
 def test_summary_adds_up(spark, sf_small):
