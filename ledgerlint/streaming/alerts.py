@@ -18,6 +18,7 @@ batch (from which the per-fleet ``states.csv`` files are written).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,11 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
 
 from ledgerlint.operators import sensors as ops
 from ledgerlint.session import session_time_zone
 from ledgerlint.sources.tables import SCHEMAS
 
+# The functions here run in Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("reading_id", T.LongType()),
     T.StructField("fleet", T.StringType()), T.StructField("object_id", T.StringType()),
