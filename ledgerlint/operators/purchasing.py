@@ -14,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# File names of the attached order document by language.
-PL_FILE = "Zamowienie_zakupu_nr_{}.pdf"
-EN_FILE = "Purchase_Order_{}.pdf"
 DEFAULT_TEMPLATE_LANG = "en"
 RUN_TAG_PARAMETER = "RUN_TAG"
 
@@ -25,6 +22,7 @@ def eligible_orders(orders: DataFrame, allowed_states: Sequence[str]) -> DataFra
     """Orders in an allowed state (compared exactly), with the mail language
     and the attachment file name: language exactly 'pl' gets the Polish name."""
     kept = orders.where(F.col("objstate").isin(*allowed_states))
+    # Attachment names: Zamowienie_zakupu_nr_<no>.pdf for Polish, Purchase_Order_<no>.pdf otherwise.
     file_name = F.when(F.col("language_code") == "pl",
                        F.concat(F.lit("Zamowienie_zakupu_nr_"), F.col("order_no"), F.lit(".pdf"))) \
                  .otherwise(F.concat(F.lit("Purchase_Order_"), F.col("order_no"), F.lit(".pdf")))
