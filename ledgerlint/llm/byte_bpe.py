@@ -130,3 +130,18 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return decode_tokens(tokens, ranks).select(
         *kept(tokens, ["doc_id"]), F.size("ids").cast("long").alias("n_tokens"),
         ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenize_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``n_tokens`` of each document.
+
+    The ids are decoded again; a document whose bytes do not come back fails the job.
+    """
+    ranks = read_ranks(os.path.join(tokenizer_dir, RANK_FILE))
+    tokens = encode_texts(docs.withColumn("original", F.sha2(F.coalesce("text", F.lit("")), 256)), ranks,
+                          ["doc_id", "original"])
+    same = F.sha2("decoded", 256) == F.col("row.original")
+    return decode_tokens(tokens, ranks).select(
+        *kept(tokens, ["doc_id"]), F.when(same, F.col("ids")).otherwise(
+            F.raise_error(F.lit("tokens do not decode to the text"))).alias("ids"),
+        F.size("ids").cast("long").alias("n_tokens"))
