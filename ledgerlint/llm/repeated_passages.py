@@ -7,7 +7,8 @@ bucket at a time, in three steps:
 1. Anchors. Each string of ``length`` bytes has an anchor, its run of ``ANCHOR``
    bytes with the smallest hash, so equal strings have equal anchors. Only hashes
    of anchors are shuffled. Anchors that one document alone has lead to no match.
-2. Suffix buckets. For every other anchor, the stretch of text whose strings have
+2. Suffix buckets. Texts that equal an earlier one are cut as a whole and need no
+   search. For every shared anchor of the others, the stretch of text whose strings have
    it is sent to the anchor's bucket; equal stretches are merged beforehand. Each
    bucket sorts its suffixes by itself. They are compared by their first bytes;
    those that agree for longer are told apart by the ranks of a difference cover
@@ -209,7 +210,15 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
         settled[live[side[step] == 0]] = True
 
 
-def repeated_strings(texts: DataFrame, anchors: DataFrame, length: int, buckets: int, anchor_buckets: int) -> DataFrame:
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """(key, id) of texts that equal the whole text of a smaller id."""
+    marked = texts.select("key", "id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    least = marked.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    return marked.join(least, "digest").where("id > least").select("key", "id")
+
+
+def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, length: int, buckets: int,
+                     anchor_buckets: int) -> DataFrame:
     """(key, id, cuts): starts of strings that a text with a smaller id has too,
     as runs (first start, number of starts), two integers each."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +267,8 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, length: int, buckets:
                     [pa.array(key[owner][order][edge]), pa.array(id_[owner][order][edge]),
                      pa.array([found[p].tobytes() for p in np.split(order, edge[1:])], pa.binary())], ["key", "id", "cuts"])
 
-    suspects = texts.join(anchors.groupBy("key").agg(F.collect_list("anchors").alias("anchors")), "key")
+    suspects = (texts.join(copies, "key", "left_anti")
+                .join(anchors.groupBy("key").agg(F.collect_list("anchors").alias("anchors")), "key"))
     sent = suspects.select("key", "id", "text", "anchors").mapInArrow(
         send, "bucket long, key binary, id binary, first binary, count binary, body binary")
     return (sent.repartition(buckets, "bucket").sortWithinPartitions("bucket")
@@ -272,7 +282,8 @@ _RESULT = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n
 def _cut(data: bytes, cuts: list[bytes] | None, length: int) -> dict:
     """``data`` without the bytes that the strings at ``cuts`` cover."""
     cover = np.zeros(len(data) + 1, np.int64)
-    runs = np.frombuffer(b"".join(cuts or []), "<i4").reshape(-1, 2).astype(np.int64)
+    whole = np.array([0, len(data) - length + 1], "<i4").tobytes()
+    runs = np.frombuffer(b"".join(c or whole for c in cuts or []), "<i4").reshape(-1, 2).astype(np.int64)
     np.add.at(cover, runs[:, 0], 1)
     np.add.at(cover, runs[:, 0] + runs[:, 1] + length - 1, -1)
     gone = np.cumsum(cover)[:-1] > 0
@@ -299,7 +310,10 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
     total = texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     buckets = min(max(12, -(-total // bucket_bytes)), 1 << 20)
     anchor_buckets = max(12, buckets // 8)
-    cuts = repeated_strings(texts, shared_anchors(texts, length, anchor_buckets), length, buckets, anchor_buckets)
+    copies = whole_copies(texts)
+    cuts = repeated_strings(texts, shared_anchors(texts, length, anchor_buckets), copies, length, buckets, anchor_buckets)
+    # no cuts in particular means all of the text
+    cuts = cuts.union(copies.withColumn("cuts", F.unhex(F.lit(""))))
     cuts = cuts.groupBy("key", "id").agg(F.collect_list("cuts").alias("cuts"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
