@@ -8,11 +8,12 @@ bucket at a time, in three steps:
    bytes with the smallest hash, so equal strings have equal anchors. Only hashes
    of anchors are shuffled. Anchors that one document alone has lead to no match.
 2. Suffix buckets. Texts that equal an earlier one are cut as a whole and need no
-   search. For every shared anchor of the others, the stretch of text whose strings have
-   it is sent to the anchor's bucket; equal stretches are merged beforehand. Each
-   bucket sorts its suffixes by itself. They are compared by their first bytes;
-   those that agree for longer are told apart by the ranks of a difference cover
-   sample, which is sorted beforehand, so no comparison reads a long tie.
+   search. For every shared anchor of the others, the stretch of text whose strings
+   have it is sent to the anchor's bucket; equal stretches of a block are merged
+   beforehand. Each bucket sorts its suffixes by itself. They are compared by their
+   first bytes; those that agree for longer are told apart by the ranks of a
+   difference cover sample, which is sorted beforehand, so no comparison reads a
+   long tie.
 3. Cuts. Suffixes that agree for ``length`` bytes stand together in the sorted
    bucket; all but those of the smallest document mark bytes to remove.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlint.llm.text import blocks, buffer_of, column_ref, mix
+from ledgerlint.llm.text import blocks, buffer_of, column_ref, hash_spans, mix, padded
 
 #: Bytes that have to agree.
 LENGTH = 50
@@ -217,6 +218,16 @@ def whole_copies(texts: DataFrame) -> DataFrame:
     return marked.join(least, "digest").where("id > least").select("key", "id")
 
 
+def _cuts_of(key: np.ndarray, id_: np.ndarray, first: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """One row per text with all its runs of string starts."""
+    order = np.lexsort([id_, key])
+    key, id_, runs = key[order], id_[order], np.column_stack([first, count]).astype("<i4")[order]
+    edge = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (id_[1:] != id_[:-1])))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key[edge]), pa.array(id_[edge]),
+         pa.array([part.tobytes() for part in np.split(runs, edge[1:])], pa.binary())], ["key", "id", "cuts"])
+
+
 def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, length: int, buckets: int,
                      anchor_buckets: int) -> DataFrame:
     """(key, id, cuts): starts of strings that a text with a smaller id has too,
@@ -235,6 +246,14 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, le
                 stretches = np.empty(len(body), object)
                 stretches[:] = body
                 key, id_ = (block.column(c).to_numpy()[doc] for c in ("key", "id"))
+                # of equal stretches in a block the smallest id's is sorted; the others are known to be cut
+                alike = hash_spans(padded(data), first, size)
+                order = np.lexsort([id_, alike])
+                alike = alike[order]
+                new = np.append(True, alike[1:] != alike[:-1])[:len(alike)]
+                known = np.zeros(len(order), bool)
+                known[order] = id_[order] > id_[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+                stretches[known], bucket[known] = b"", ~bucket[known]
                 order = np.argsort(bucket, kind="stable")
                 names, bounds = np.unique(bucket[order], return_index=True)
                 for name, part in zip(names.tolist(), np.split(order, bounds[1:])):
@@ -245,8 +264,11 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, le
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"key": "<i8", "id": "<i8", "first": "<i4", "count": "<i4", "body": "u1"}
-        for _, *columns in _receive(batches, kinds):
+        for bucket, *columns in _receive(batches, kinds):
             key, id_, first, count, body = map(np.concatenate, columns)
+            if bucket < 0:
+                yield _cuts_of(key, id_, first, count)
+                continue
             begin = np.cumsum(count + length - 1) - (count + length - 1)
             entry = np.repeat(np.arange(len(count)), count)
             inner = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
@@ -255,17 +277,10 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, le
             least = np.minimum.reduceat(id_[entry[order]], np.flatnonzero(new))
             cut = np.zeros(len(entry), bool)
             cut[order] = id_[entry[order]] > least[group]
-            start = cut & ~(np.append(False, cut[:-1]) & (inner > 0))
-            runs = np.flatnonzero(start)
+            runs = np.flatnonzero(cut & ~(np.append(False, cut[:-1]) & (inner > 0)))
             if len(runs):
-                numbers = np.add.reduceat(cut, runs)
-                found = np.column_stack([first[entry[runs]] + inner[runs], numbers]).astype("<i4")
                 owner = entry[runs]
-                order = np.lexsort([id_[owner], key[owner]])
-                edge = np.flatnonzero(np.append(True, (np.diff(key[owner][order]) != 0) | (np.diff(id_[owner][order]) != 0)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[owner][order][edge]), pa.array(id_[owner][order][edge]),
-                     pa.array([found[p].tobytes() for p in np.split(order, edge[1:])], pa.binary())], ["key", "id", "cuts"])
+                yield _cuts_of(key[owner], id_[owner], first[owner] + inner[runs], np.add.reduceat(cut, runs))
 
     suspects = (texts.join(copies, "key", "left_anti")
                 .join(anchors.groupBy("key").agg(F.collect_list("anchors").alias("anchors")), "key"))
