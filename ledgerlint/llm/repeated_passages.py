@@ -34,7 +34,7 @@ from ledgerlint.llm.text import blocks, buffer_of, column_ref, hash_spans, mix,
 LENGTH = 50
 
 #: Bytes of an anchor.
-ANCHOR = 20
+ANCHOR = 24
 
 #: Any distance between two places is a difference of two members of COVER,
 #: modulo PERIOD, so two suffixes have sampled places at one common distance.
@@ -44,7 +44,10 @@ PERIOD, COVER = 7, (0, 1, 3)
 MAX_STRINGS = 256
 
 #: Bytes of text per suffix bucket, on average; anchors take eight times as much.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
+
+#: Cuts that a task gathers before it passes them on, text by text.
+MAX_HELD = 1 << 20
 
 _LAST_ID = (1 << 63) - 1
 
@@ -228,7 +231,7 @@ def _cuts_of(key: np.ndarray, id_: np.ndarray, first: np.ndarray, count: np.ndar
          pa.array([part.tobytes() for part in np.split(runs, edge[1:])], pa.binary())], ["key", "id", "cuts"])
 
 
-def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, length: int, buckets: int,
+def repeated_strings(placed: DataFrame, anchors: DataFrame, copies: DataFrame, length: int, buckets: int,
                      anchor_buckets: int) -> DataFrame:
     """(key, id, cuts): starts of strings that a text with a smaller id has too,
     as runs (first start, number of starts), two integers each."""
@@ -253,7 +256,7 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, le
                 new = np.append(True, alike[1:] != alike[:-1])[:len(alike)]
                 known = np.zeros(len(order), bool)
                 known[order] = id_[order] > id_[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-                stretches[known], bucket[known] = b"", ~bucket[known]
+                stretches[known], bucket[known] = b"", ~(key[known] % buckets)
                 order = np.argsort(bucket, kind="stable")
                 names, bounds = np.unique(bucket[order], return_index=True)
                 for name, part in zip(names.tolist(), np.split(order, bounds[1:])):
@@ -264,10 +267,14 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, le
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"key": "<i8", "id": "<i8", "first": "<i4", "count": "<i4", "body": "u1"}
+        found = []
         for bucket, *columns in _receive(batches, kinds):
+            if sum(len(f[0]) for f in found) > MAX_HELD:
+                yield _cuts_of(*map(np.concatenate, zip(*found)))
+                found = []
             key, id_, first, count, body = map(np.concatenate, columns)
             if bucket < 0:
-                yield _cuts_of(key, id_, first, count)
+                found.append((key, id_, first, count))
                 continue
             begin = np.cumsum(count + length - 1) - (count + length - 1)
             entry = np.repeat(np.arange(len(count)), count)
@@ -280,13 +287,15 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, copies: DataFrame, le
             runs = np.flatnonzero(cut & ~(np.append(False, cut[:-1]) & (inner > 0)))
             if len(runs):
                 owner = entry[runs]
-                yield _cuts_of(key[owner], id_[owner], first[owner] + inner[runs], np.add.reduceat(cut, runs))
+                found.append((key[owner], id_[owner], first[owner] + inner[runs], np.add.reduceat(cut, runs)))
+        if found:
+            yield _cuts_of(*map(np.concatenate, zip(*found)))
 
-    suspects = (texts.join(copies, "key", "left_anti")
+    suspects = (placed.join(copies.select("key").distinct(), "key", "left_anti")
                 .join(anchors.groupBy("key").agg(F.collect_list("anchors").alias("anchors")), "key"))
-    sent = suspects.select("key", "id", "text", "anchors").mapInArrow(
+    sent = suspects.mapInArrow(
         send, "bucket long, key binary, id binary, first binary, count binary, body binary")
-    return (sent.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    return (sent.repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(compare, "key long, id long, cuts binary"))
 
 
@@ -326,10 +335,12 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
     buckets = min(max(12, -(-total // bucket_bytes)), 1 << 20)
     anchor_buckets = max(12, buckets // 8)
     copies = whole_copies(texts)
-    cuts = repeated_strings(texts, shared_anchors(texts, length, anchor_buckets), copies, length, buckets, anchor_buckets)
+    # both joins below need the texts in the same places
+    placed = rows.repartition("key")
+    cuts = repeated_strings(placed, shared_anchors(texts, length, anchor_buckets), copies, length, buckets, anchor_buckets)
     # no cuts in particular means all of the text
     cuts = cuts.union(copies.withColumn("cuts", F.unhex(F.lit(""))))
-    cuts = cuts.groupBy("key", "id").agg(F.collect_list("cuts").alias("cuts"))
+    cuts = cuts.groupBy("key").agg(F.collect_list(F.struct("id", "cuts")).alias("cuts"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -341,7 +352,8 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
                                             zip(_RESULT.names, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]],
                     ["row", *_RESULT.names])
 
-    joined = rows.join(cuts, ["key", "id"], "left").select("row", "text", "cuts")
+    own = F.transform(F.filter("cuts", lambda c: c["id"] == F.col("id")), lambda c: c["cuts"])
+    joined = placed.join(cuts, "key", "left").select("row", "text", own.alias("cuts"))
     return joined.mapInArrow(apply, T.StructType([rows.schema["row"], *_RESULT.fields]))
 
 
