@@ -25,6 +25,11 @@ def char_class(chars: str, exclude: str = "") -> str:
     return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars if c not in exclude) + "]"
 
 
+def strip(c: Column) -> Column:
+    """``c`` without any Unicode white space at its ends (``trim`` takes spaces only)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 WS = char_class(WHITE_SPACE)
 
 

@@ -36,8 +36,9 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
 
     ``changes`` holds ``keys``, the new ``values`` and optionally the row
     version the change was computed from. A change whose version no longer
-    matches the target row is not applied and is reported as CONFLICT. The
-    result is (new table, outcome per change with status APPLIED, INSERTED,
+    matches the target row is not applied and is reported as CONFLICT; one to
+    a row that does not exist is inserted, or else reported as MISSING. Nothing
+    is written, so the outcomes alone serve as a dry run. The result is (new table, outcome per change with status APPLIED, INSERTED,
     CONFLICT or MISSING). Two changes to one key must not occur; callers
     build change sets with one row per key.
     """
@@ -45,24 +46,24 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     ch = changes.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values],
                         *([F.col(version_col).alias("_chg_version")] if version_col else []),
                         F.lit(True).alias("_has_change"))
-    joined = target.withColumn("_has_row", F.lit(True)).join(ch, list(keys), "full_outer" if insert else "left")
+    joined = target.withColumn("_has_row", F.lit(True)).join(ch, list(keys), "full_outer")
     has_row = F.coalesce(F.col("_has_row"), F.lit(False))
     has_change = F.coalesce(F.col("_has_change"), F.lit(False))
     version_ok = F.lit(True)
     if version_col:
-        version_ok = F.col("_chg_version").isNull() | (F.col("_chg_version") == F.col(version_col))
-    apply_now = has_change & version_ok
+        version_ok = F.col("_chg_version").isNull() | F.col("_chg_version").eqNullSafe(F.col(version_col))
+    apply_now = has_change & (version_ok | ~has_row)
     out_cols = []
     for c in tcols:
         if c in values:
             out_cols.append(F.when(apply_now, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out_cols.append(F.col(c))
-    status = (F.when(has_change & ~has_row, F.lit("INSERTED"))
+    status = (F.when(has_change & ~has_row, F.lit("INSERTED" if insert else "MISSING"))
               .when(has_change & version_ok, F.lit("APPLIED"))
               .when(has_change, F.lit("CONFLICT")))
     staged = joined.withColumn("_status", status)
-    new_table = staged.where(has_row | has_change).select(*out_cols)
+    new_table = staged.where(has_row | F.lit(insert)).select(*out_cols)
     outcomes = staged.where(has_change).select(*keys, F.col("_status").alias("status"))
     return new_table, outcomes
 

@@ -26,10 +26,10 @@ HUNDRED_UNIT_CODES = ("JPY", "HUF", "ISK")
 
 def _parse(docs: DataFrame) -> DataFrame:
     body = F.col("body")
-    blank = body.isNull() | (F.trim(body) == "")
+    blank = body.isNull() | ~body.rlike(r"\S")
     typed = F.from_json(body, _TYPED)
     raw = F.from_json(body, _RAW)
-    is_array = F.ltrim(body).startswith("[")
+    is_array = body.rlike(r"(?s)^\s*\[.*\]\s*\z")
     bad = typed.isNull() | ~is_array | F.exists(typed, lambda t: t.isNull())
     return docs.select("doc_id", "rate_table", "fetched_at",
                        F.when(blank, F.lit("EMPTY_BODY")).when(bad, F.lit("BAD_JSON")).alias("doc_reason"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlint.functions.text import strip
 from ledgerlint.functions.hashing import iterated_sha512
 from ledgerlint.operators.changes import load_record
 
@@ -38,7 +39,7 @@ def whitelist_index(docs: DataFrame) -> DataFrame:
     hashes = p.select("snapshot_date", F.explode(F.concat(
         F.coalesce(F.col("doc.skrotyPodatnikowCzynnych"), F.array().cast("array<string>")),
         F.coalesce(F.col("doc.skrotyPodatnikowZwolnionych"), F.array().cast("array<string>")))).alias("h"))
-    return (hashes.select("snapshot_date", F.trim(F.col("h")).alias("hash"))
+    return (hashes.select("snapshot_date", strip(F.col("h")).alias("hash"))
             .where(F.col("hash").isNotNull() & (F.col("hash") != ""))
             .distinct())
 
@@ -51,7 +52,7 @@ def whitelist_masks(docs: DataFrame) -> DataFrame:
     p = _parsed(docs).where(F.col("doc").isNotNull())
     lists = F.concat(*[F.coalesce(F.col(f"doc.{k}"), F.array().cast("array<string>")) for k in MASK_KEYS])
     masks = p.select("snapshot_date", "file_no", F.posexplode(lists).alias("pos", "raw")) \
-             .select("snapshot_date", "file_no", "pos", F.trim("raw").alias("mask")) \
+             .select("snapshot_date", "file_no", "pos", strip(F.col("raw")).alias("mask")) \
              .where(F.col("mask").rlike(r"^[0-9XY]{26}\z"))
     order = Window.partitionBy("snapshot_date").orderBy("file_no", "pos")
     return masks.select("snapshot_date", F.row_number().over(order).cast("int").alias("mask_pos"), "mask")
@@ -60,7 +61,7 @@ def whitelist_masks(docs: DataFrame) -> DataFrame:
 def read_whitelist(docs: DataFrame) -> DataFrame:
     """Per day: documents, iteration count (of the lowest file_no) and ordered valid masks."""
     p = _parsed(docs)
-    rounds_text = F.trim(F.col("doc.naglowek.liczbaTransformacji"))
+    rounds_text = strip(F.col("doc.naglowek.liczbaTransformacji"))
     rounds = F.when(rounds_text.rlike(r"^[+-]?[0-9]+\z"), rounds_text.try_cast("int"))
     days = p.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).cast("int").alias("documents"),
@@ -102,11 +103,17 @@ def _yyyymmdd(date: Column) -> Column:
     return F.date_format(date, "yyyyMMdd")
 
 
-def whitelist_direct_hits(lines: DataFrame, days: DataFrame, index: DataFrame) -> DataFrame:
-    """Candidates whose iterated digest of date + NIP + account is listed that day."""
-    cand = _candidates(lines, days)
-    hashed = cand.withColumn("hash", iterated_sha512(
+def hashed_candidates(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """Candidates with ``hash``, the iterated digest of date + NIP + account."""
+    return _candidates(lines, days).withColumn("hash", iterated_sha512(
         F.concat(_yyyymmdd(F.col("snapshot_date")), F.col("nip"), F.col("account")), F.col("rounds")))
+
+
+def whitelist_direct_hits(lines: DataFrame, days: DataFrame, index: DataFrame,
+                          hashed: DataFrame | None = None) -> DataFrame:
+    """Candidates whose digest is listed that day. ``hashed`` passes digests
+    that have been computed already."""
+    hashed = hashed_candidates(lines, days) if hashed is None else hashed
     return hashed.join(index, ["snapshot_date", "hash"], "left_semi").select("snapshot_date", "nip", "account", "hash")
 
 

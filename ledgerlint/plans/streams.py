@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlint.operators import sensors as ops
 from ledgerlint.session import fresh_path
-from ledgerlint.sources.tables import read_table
+from ledgerlint.sources.tables import read_table, table_path
 from ledgerlint.streaming.alerts import final_state, read_output, run_alert_stream, write_states_files
 
 
@@ -16,7 +16,7 @@ def _run(spark: SparkSession, tables_dir: str) -> str:
     per-fleet state files next to its sinks."""
     out_dir = fresh_path(spark, "alert_stream")
     files = read_table(spark, tables_dir, "watcher_files")
-    run_alert_stream(spark, tables_dir, files, out_dir, checkpoint=f"{out_dir}/_checkpoint")
+    run_alert_stream(spark, table_path(tables_dir, "sensor_responses"), files, out_dir, checkpoint=f"{out_dir}/_checkpoint")
     rules = ops.read_device_rules(files)
     saved = ops.read_alert_state(files)
     start = ops.resolve_alert_state(rules, saved)

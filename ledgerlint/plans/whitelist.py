@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.operators import whitelist as op
-from ledgerlint.session import work_dir
+from ledgerlint.session import materialize, work_dir
 from ledgerlint.sources.tables import read_table
 
 PUBLISH_AS_OF = dt.date(2026, 9, 15)
@@ -26,8 +27,13 @@ class _Run:
         self.days = op.read_whitelist(self.docs)
         self.index = op.whitelist_index(self.docs)
 
+    @cached_property
+    def hashed(self) -> DataFrame:
+        """All candidates' digests, computed once and kept: thousands of rounds each."""
+        return materialize(op.hashed_candidates(self.lines, self.days))
+
     def direct(self) -> DataFrame:
-        return op.whitelist_direct_hits(self.lines, self.days, self.index)
+        return op.whitelist_direct_hits(self.lines, self.days, self.index, self.hashed)
 
     def masked(self) -> DataFrame:
         return op.whitelist_mask_hits(self.lines, self.days, self.index, op.whitelist_masks(self.docs),

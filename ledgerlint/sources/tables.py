@@ -48,15 +48,9 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("objversion", S)),
 }
 
-# Keys under which two rows are repeated deliveries of the same record.
+# Tables that may deliver a record twice, with the key of such copies.
 COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "identity_invoice_info": ("company", "identity", "party_type_db"),
-    "party_type_id_property": ("company", "identity", "party_type_db", "code"),
-    "proposal_ledger_item": ("company", "proposal_id", "proposal_item_id"),
-    "whitelist_docs": ("snapshot_date", "file_no"),
-    "watcher_files": ("fleet", "file_name", "line_no"),
     "sensor_responses": ("reading_id",),
-    "sales_part": ("contract", "catalog_no"),
 }
 
 

@@ -142,19 +142,22 @@ def _sink(spark: SparkSession, out_dir: str, rules: DataFrame, settings: DataFra
     return write_batch
 
 
-def run_alert_stream(spark: SparkSession, source_dir: str, files: DataFrame, out_dir: str,
-                     checkpoint: str, source_glob: str = "sensor_responses*.parquet",
-                     max_files_per_trigger: int | None = None) -> None:
-    """Run the alert stream over the replies landed in ``source_dir`` until
-    all available input is processed (``availableNow``); rerunning with the
+def run_alert_stream(spark: SparkSession, source: str, files: DataFrame, out_dir: str,
+                     checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Run the alert stream over the replies landed in table ``source``, a
+    folder of Parquet files or a single one, until all available input is processed (``availableNow``); rerunning with the
     same checkpoint resumes where the last run stopped."""
     rules = ops.read_device_rules(files)
     settings = ops.watcher_settings(files)
     start = ops.resolve_alert_state(rules, ops.read_alert_state(files))
-    reader = spark.readStream.schema(SCHEMAS["sensor_responses"]).option("pathGlobFilter", source_glob)
+    reader = spark.readStream.schema(SCHEMAS["sensor_responses"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = alert_events(reader.parquet(source_dir), rules, start, settings)
+    # a stream reads folders only: a table that is one file is picked out of its folder
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        reader, source = reader.option("pathGlobFilter", path.getName()), path.getParent().toString()
+    events = alert_events(reader.parquet(source), rules, start, settings)
     query = (events.writeStream.foreachBatch(_sink(spark, out_dir, rules, settings))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

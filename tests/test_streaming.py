@@ -46,7 +46,7 @@ def _final(spark, tables, out):
 def test_batches_and_restart_match_one_run(spark, sf_small):
     files = read_table(spark, sf_small, "watcher_files")
     one = tempfile.mkdtemp(prefix="stream-one-")
-    run_alert_stream(spark, sf_small, files, f"{one}/out", f"{one}/ckpt")
+    run_alert_stream(spark, f"{sf_small}/sensor_responses.parquet", files, f"{one}/out", f"{one}/ckpt")
     split = tempfile.mkdtemp(prefix="stream-split-")
     _split_input(spark, sf_small, f"{split}/in", 4)
     staged = tempfile.mkdtemp(prefix="stream-staged-")
@@ -59,3 +59,12 @@ def test_batches_and_restart_match_one_run(spark, sf_small):
     run_alert_stream(spark, f"{staged}/in", files, f"{staged}/out", f"{staged}/ckpt", max_files_per_trigger=1)
     assert _outputs(spark, f"{staged}/out") == _outputs(spark, f"{one}/out")
     assert _final(spark, sf_small, f"{staged}/out") == _final(spark, sf_small, f"{one}/out")
+
+
+def test_a_table_written_by_spark_is_read_whole(spark, sf_small):
+    files = read_table(spark, sf_small, "watcher_files")
+    folder = tempfile.mkdtemp(prefix="stream-table-")
+    spark.read.parquet(f"{sf_small}/sensor_responses.parquet").repartition(3).write.parquet(f"{folder}/sensor_responses.parquet")
+    run_alert_stream(spark, f"{folder}/sensor_responses.parquet", files, f"{folder}/table", f"{folder}/ckpt-1")
+    run_alert_stream(spark, f"{sf_small}/sensor_responses.parquet", files, f"{folder}/file", f"{folder}/ckpt-2")
+    assert _outputs(spark, f"{folder}/table") == _outputs(spark, f"{folder}/file")
