@@ -34,7 +34,7 @@ from ledgerlint.llm.text import blocks, buffer_of, column_ref, hash_spans, mix,
 LENGTH = 50
 
 #: Bytes of an anchor.
-ANCHOR = 24
+ANCHOR = 20
 
 #: Any distance between two places is a difference of two members of COVER,
 #: modulo PERIOD, so two suffixes have sampled places at one common distance.
@@ -111,7 +111,7 @@ def _receive(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Iterat
 
 
 def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(key, anchors): the anchors of a text that another text has too.
+    """(content, anchors): the anchors of a text that a different text has too.
 
     A block of texts sends each anchor once, however many of its texts have it,
     so an anchor that very many texts share stays a small group.
@@ -122,11 +122,12 @@ def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                 _, _, doc, marks = anchor_runs(*buffer_of(block.column("text")), length)
                 order = np.argsort(marks, kind="stable")
                 doc, marks = doc[order], marks[order]
-                again = (marks[1:] == marks[:-1]) & (doc[1:] != doc[:-1])
+                key = block.column("content").to_numpy()
+                again = (marks[1:] == marks[:-1]) & (key[doc[1:]] != key[doc[:-1]])
                 first = np.append(True, marks[1:] != marks[:-1])[:len(marks)]
                 group = np.cumsum(first) - 1
                 shared = np.bincount(group[1:][again], minlength=len(marks) + 1)[group] > 0
-                code, key = _code(marks, buckets), block.column("key").to_numpy()
+                code = _code(marks, buckets)
                 for some, sign in ((first, False), (shared, True)):
                     # anchors shared within the block are known to be so already: negative buckets
                     bucket = code[some] >> 32
@@ -141,19 +142,19 @@ def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         for bucket, short, text, keys in _receive(batches, {"short": "<u4", "text": "<u2", "keys": "<i8"}):
             key = np.concatenate([k[t] for k, t in zip(keys, text)])
             code = np.concatenate(short).astype(np.int64) | max(bucket, ~bucket) << 32
-            order = np.argsort(key if bucket < 0 else code, kind="stable")
-            code, key = code[order], key[order]
             if bucket >= 0:
-                same = code[1:] == code[:-1]
-                some = np.append(same, False) | np.append(False, same)
-                order = np.argsort(key[some], kind="stable")
-                code, key = code[some][order], key[some][order]
+                order = np.lexsort([key, code])
+                code, key = code[order], key[order]
+                group = np.cumsum(np.append(True, code[1:] != code[:-1])) - 1
+                differ = (code[1:] == code[:-1]) & (key[1:] != key[:-1])
+                some = np.bincount(group[1:][differ], minlength=len(code))[group] > 0
+                code, key = code[some], key[some]
             sent = _send(key, {"anchors": code})
-            yield pa.RecordBatch.from_arrays(sent.columns, ["key", "anchors"])
+            yield pa.RecordBatch.from_arrays(sent.columns, ["content", "anchors"])
 
-    sent = texts.select("key", "text").mapInArrow(send, "bucket long, short binary, text binary, keys binary")
+    sent = texts.select("content", "text").mapInArrow(send, "bucket long, short binary, text binary, keys binary")
     return (sent.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(compare, "key long, anchors binary"))
+            .mapInArrow(compare, "content long, anchors binary"))
 
 
 def _prefix(room: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -231,7 +232,7 @@ def _cuts_of(key: np.ndarray, id_: np.ndarray, first: np.ndarray, count: np.ndar
          pa.array([part.tobytes() for part in np.split(runs, edge[1:])], pa.binary())], ["key", "id", "cuts"])
 
 
-def repeated_strings(placed: DataFrame, anchors: DataFrame, copies: DataFrame, length: int, buckets: int,
+def repeated_strings(texts: DataFrame, anchors: DataFrame, length: int, buckets: int,
                      anchor_buckets: int) -> DataFrame:
     """(key, id, cuts): starts of strings that a text with a smaller id has too,
     as runs (first start, number of starts), two integers each."""
@@ -291,8 +292,11 @@ def repeated_strings(placed: DataFrame, anchors: DataFrame, copies: DataFrame, l
         if found:
             yield _cuts_of(*map(np.concatenate, zip(*found)))
 
-    suspects = (placed.join(copies.select("key").distinct(), "key", "left_anti")
-                .join(anchors.groupBy("key").agg(F.collect_list("anchors").alias("anchors")), "key"))
+    # of equal texts the first alone is searched; the others are cut as a whole
+    firsts = texts.groupBy("content").agg(F.min(F.struct("id", "key")).alias("first"))
+    asked = (anchors.groupBy("content").agg(F.collect_list("anchors").alias("anchors")).join(firsts, "content")
+             .select("first.key", "anchors"))
+    suspects = texts.select("key", "id", "text").join(asked, "key")
     sent = suspects.mapInArrow(
         send, "bucket long, key binary, id binary, first binary, count binary, body binary")
     return (sent.repartition("bucket").sortWithinPartitions("bucket")
@@ -330,14 +334,12 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
     body = F.coalesce(column_ref(text).cast("string"), F.lit(""))
     rows = docs.select(F.struct(F.lit(True).alias("_"), *[column_ref(c) for c in keep]).alias("row"), id_.alias("id"),
                        F.xxhash64(id_, body).alias("key"), body.alias("text"))
-    texts = rows.select("key", "id", "text").where(F.octet_length("text") >= length)
+    texts = rows.select("key", "id", "text", F.xxhash64("text").alias("content")).where(F.octet_length("text") >= length)
     total = texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     buckets = min(max(12, -(-total // bucket_bytes)), 1 << 20)
     anchor_buckets = max(12, buckets // 8)
     copies = whole_copies(texts)
-    # both joins below need the texts in the same places
-    placed = rows.repartition("key")
-    cuts = repeated_strings(placed, shared_anchors(texts, length, anchor_buckets), copies, length, buckets, anchor_buckets)
+    cuts = repeated_strings(texts, shared_anchors(texts, length, anchor_buckets), length, buckets, anchor_buckets)
     # no cuts in particular means all of the text
     cuts = cuts.union(copies.withColumn("cuts", F.unhex(F.lit(""))))
     cuts = cuts.groupBy("key").agg(F.collect_list(F.struct("id", "cuts")).alias("cuts"))
@@ -353,7 +355,7 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
                     ["row", *_RESULT.names])
 
     own = F.transform(F.filter("cuts", lambda c: c["id"] == F.col("id")), lambda c: c["cuts"])
-    joined = placed.join(cuts, "key", "left").select("row", "text", own.alias("cuts"))
+    joined = rows.join(cuts, "key", "left").select("row", "text", own.alias("cuts"))
     return joined.mapInArrow(apply, T.StructType([rows.schema["row"], *_RESULT.fields]))
 
 
