@@ -9,7 +9,7 @@ bucket at a time, in three steps:
    of anchors are shuffled. Anchors that one document alone has lead to no match.
 2. Suffix buckets. Texts that equal an earlier one are cut as a whole and need no
    search. For every shared anchor of the others, the stretch of text whose strings
-   have it is sent to the anchor's bucket; equal stretches of a block are merged
+   have it is sent to the anchor's bucket; equal stretches of a task are merged
    beforehand. Each bucket sorts its suffixes by itself. They are compared by their
    first bytes; those that agree for longer are told apart by the ranks of a
    difference cover sample, which is sorted beforehand, so no comparison reads a
@@ -46,6 +46,9 @@ MAX_STRINGS = 256
 #: Bytes of text per suffix bucket, on average; anchors take eight times as much.
 BUCKET_BYTES = 4 << 20
 
+#: Bytes of text stretches among which a task looks for equal ones before it sends them.
+MAX_HELD_BYTES = 24 << 20
+
 #: Cuts that a task gathers before it passes them on, text by text.
 MAX_HELD = 1 << 20
 
@@ -237,6 +240,7 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, length: int, buckets:
     """(key, id, cuts): starts of strings that a text with a smaller id has too,
     as runs (first start, number of starts), two integers each."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for block in blocks(batch, "text"):
                 data, offsets = buffer_of(block.column("text"))
@@ -244,36 +248,43 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, length: int, buckets:
                 known = np.frombuffer(b"".join(b"".join(a) for a in block.column("anchors").to_pylist()), "<i8")
                 some = np.isin(_code(marks, anchor_buckets), known)
                 first, count, doc = first[some], count[some], doc[some]
-                bucket = (mix(marks[some]) % np.uint64(buckets)).astype(np.int64)
-                size = count + length - 1
-                body = [data[a:a + n].tobytes() for a, n in zip(first.tolist(), size.tolist())]
-                stretches = np.empty(len(body), object)
-                stretches[:] = body
-                key, id_ = (block.column(c).to_numpy()[doc] for c in ("key", "id"))
-                # of equal stretches in a block the smallest id's is sorted; the others are known to be cut
-                alike = hash_spans(padded(data), first, size)
-                order = np.lexsort([id_, alike])
-                alike = alike[order]
-                new = np.append(True, alike[1:] != alike[:-1])[:len(alike)]
-                known = np.zeros(len(order), bool)
-                known[order] = id_[order] > id_[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-                stretches[known], bucket[known] = b"", ~(key[known] % buckets)
-                order = np.argsort(bucket, kind="stable")
-                names, bounds = np.unique(bucket[order], return_index=True)
-                for name, part in zip(names.tolist(), np.split(order, bounds[1:])):
-                    yield pa.RecordBatch.from_pydict({
-                        "bucket": [name], "key": [key[part].tobytes()], "id": [id_[part].tobytes()],
-                        "first": [(first - offsets[doc])[part].astype("<i4").tobytes()],
-                        "count": [count[part].astype("<i4").tobytes()], "body": [b"".join(stretches[part])]})
+                body = np.empty(len(first), object)
+                body[:] = [data[a:a + n].tobytes() for a, n in zip(first.tolist(), (count + length - 1).tolist())]
+                held.append((block.column("key").to_numpy()[doc], block.column("id").to_numpy()[doc],
+                             (first - offsets[doc]).astype("<i4"), count.astype("<u2"),
+                             (mix(marks[some]) % np.uint64(buckets)).astype(np.int64),
+                             hash_spans(padded(data), first, count + length - 1), body))
+                size += int(count.sum()) + length * len(count)
+                if size > MAX_HELD_BYTES:
+                    yield pack(*map(np.concatenate, zip(*held)))
+                    held, size = [], 0
+        if held:
+            yield pack(*map(np.concatenate, zip(*held)))
+
+    def pack(key, id_, first, count, bucket, alike, body) -> pa.RecordBatch:
+        # of equal stretches the smallest id's is sorted; the others are known to be cut
+        order = np.lexsort([id_, alike])
+        new = np.append(True, alike[order][1:] != alike[order][:-1])[:len(order)]
+        cut = np.zeros(len(order), bool)
+        cut[order] = id_[order] > id_[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        body[cut], bucket[cut] = b"", ~(key[cut] % buckets)
+        order = np.argsort(bucket, kind="stable")
+        names, edge = np.unique(bucket[order], return_index=True)
+        parts = np.split(order, edge[1:]) if len(order) else []
+        columns = {"key": key, "id": id_, "first": first, "count": count}
+        return pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.int64()), *[pa.array([v[p].tobytes() for p in parts], pa.binary()) for v in columns.values()],
+             pa.array([b"".join(body[p]) for p in parts], pa.binary())], ["bucket", *columns, "body"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"key": "<i8", "id": "<i8", "first": "<i4", "count": "<i4", "body": "u1"}
+        kinds = {"key": "<i8", "id": "<i8", "first": "<i4", "count": "<u2", "body": "u1"}
         found = []
         for bucket, *columns in _receive(batches, kinds):
             if sum(len(f[0]) for f in found) > MAX_HELD:
                 yield _cuts_of(*map(np.concatenate, zip(*found)))
                 found = []
             key, id_, first, count, body = map(np.concatenate, columns)
+            count = count.astype(np.int64)
             if bucket < 0:
                 found.append((key, id_, first, count))
                 continue
