@@ -39,6 +39,9 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0"),
 ]
 
+#: Template places up to which every executor gets them all, some MB; more are joined by a shuffle.
+MAX_BROADCAST_PLACES = 50_000
+
 #: Diagonals at most so far apart belong to one notice.
 SLACK = 3
 
@@ -75,8 +78,9 @@ def template_places(spark: SparkSession, phrases: list[tuple], notices: list[tup
     rows = [(n, label, exact, len(pairs) - 1, place, pair["hash"], pair["check"])
             for n, ((label, _, exact), pairs) in enumerate(zip(templates, found))
             for place, pair in enumerate(pairs[:-1])]
-    return spark.createDataFrame(
+    places = spark.createDataFrame(
         rows, "template int, label string, exact boolean, runs int, place int, hash long, confirm long")
+    return F.broadcast(places) if len(rows) <= MAX_BROADCAST_PLACES else places
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text", phrases: list[tuple] | None = None,
