@@ -235,10 +235,14 @@ def _cuts_of(key: np.ndarray, id_: np.ndarray, first: np.ndarray, count: np.ndar
          pa.array([part.tobytes() for part in np.split(runs, edge[1:])], pa.binary())], ["key", "id", "cuts"])
 
 
-def repeated_strings(texts: DataFrame, anchors: DataFrame, length: int, buckets: int,
+def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, length: int, buckets: int,
                      anchor_buckets: int) -> DataFrame:
     """(key, id, cuts): starts of strings that a text with a smaller id has too,
-    as runs (first start, number of starts), two integers each."""
+    as runs (first start, number of starts), two integers each.
+
+    All columns of ``rows`` are used here, as they are where the cuts are made,
+    so that Spark shuffles the rows once and reads that shuffle twice.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -307,15 +311,15 @@ def repeated_strings(texts: DataFrame, anchors: DataFrame, length: int, buckets:
     firsts = texts.groupBy("content").agg(F.min(F.struct("id", "key")).alias("first"))
     asked = (anchors.groupBy("content").agg(F.collect_list("anchors").alias("anchors")).join(firsts, "content")
              .select("first.key", "anchors"))
-    suspects = texts.select("key", "id", "text").join(asked, "key")
-    sent = suspects.mapInArrow(
+    sent = rows.join(asked, "key").mapInArrow(
         send, "bucket long, key binary, id binary, first binary, count binary, body binary")
     return (sent.repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(compare, "key long, id long, cuts binary"))
 
 
 _RESULT = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
-                        T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
+                        T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType()),
+                        T.StructField("has_text", T.BooleanType())])
 
 
 def _cut(data: bytes, cuts: list[bytes] | None, length: int) -> dict:
@@ -334,8 +338,8 @@ def _cut(data: bytes, cuts: list[bytes] | None, length: int) -> dict:
 def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "doc_id", text: str = "text",
                           length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Struct ``row`` with the columns ``keep``; ``n_bytes`` of the text,
-    ``n_removed`` and ``n_spans`` (removed bytes and unbroken runs of them), and
-    ``kept``, the remaining bytes.
+    ``n_removed`` and ``n_spans`` (removed bytes and unbroken runs of them);
+    ``kept``, the remaining bytes; and ``has_text``, false for a null text.
 
     Null and short texts lose nothing. A null id counts as larger than all
     others. Rows with the same id take nothing from each other. A cut may split
@@ -344,13 +348,13 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
     id_ = F.coalesce(column_ref(id_column).cast("long"), F.lit(_LAST_ID))
     body = F.coalesce(column_ref(text).cast("string"), F.lit(""))
     rows = docs.select(F.struct(F.lit(True).alias("_"), *[column_ref(c) for c in keep]).alias("row"), id_.alias("id"),
-                       F.xxhash64(id_, body).alias("key"), body.alias("text"))
+                       F.xxhash64(id_, body).alias("key"), column_ref(text).cast("string").alias("text"))
     texts = rows.select("key", "id", "text", F.xxhash64("text").alias("content")).where(F.octet_length("text") >= length)
     total = texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     buckets = min(max(12, -(-total // bucket_bytes)), 1 << 20)
     anchor_buckets = max(12, buckets // 8)
     copies = whole_copies(texts)
-    cuts = repeated_strings(texts, shared_anchors(texts, length, anchor_buckets), length, buckets, anchor_buckets)
+    cuts = repeated_strings(rows, texts, shared_anchors(texts, length, anchor_buckets), length, buckets, anchor_buckets)
     # no cuts in particular means all of the text
     cuts = cuts.union(copies.withColumn("cuts", F.unhex(F.lit(""))))
     cuts = cuts.groupBy("key").agg(F.collect_list(F.struct("id", "cuts")).alias("cuts"))
@@ -358,11 +362,11 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                found = [_cut(t.encode(), c, length) for t, c in
+                found = [_cut((t or "").encode(), c, length) | {"has_text": t is not None} for t, c in
                          zip(block.column("text").to_pylist(), block.column("cuts").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [block.column("row"), *[pa.array([f[n] for f in found], k) for n, k in
-                                            zip(_RESULT.names, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]],
+                                            zip(_RESULT.names, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()))]],
                     ["row", *_RESULT.names])
 
     own = F.transform(F.filter("cuts", lambda c: c["id"] == F.col("id")), lambda c: c["cuts"])
@@ -383,10 +387,8 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     Bytes of characters that a cut has split go too. A null text stays null,
     and documents that are left without text stay as empty ones.
     """
-    found = cut_repeated_passages(docs, docs.columns)
-    old = F.col("row").getField("text")
-    whole = F.when(F.col("n_removed") == 0, old).otherwise(_readable("kept"))
-    return found.select(*[whole.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    found = cut_repeated_passages(docs, [c for c in docs.columns if c != "text"])
+    return found.select(*[F.when(F.col("has_text"), _readable("kept")).alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 @F.pandas_udf(T.StringType())
