@@ -49,7 +49,7 @@ BUCKET_BYTES = 4 << 20
 #: Bytes of text stretches among which a task looks for equal ones before it sends them.
 MAX_HELD_BYTES = 24 << 20
 
-#: Cuts that a task gathers before it passes them on, text by text.
+#: Cuts that a task gathers before it passes them on.
 MAX_HELD = 1 << 20
 
 _LAST_ID = (1 << 63) - 1
@@ -225,10 +225,10 @@ def whole_copies(texts: DataFrame) -> DataFrame:
     return marked.join(least, "digest").where("id > least").select("key", "id")
 
 
-def _cuts_of(key: np.ndarray, id_: np.ndarray, first: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+def _cuts_of(key: np.ndarray, id_: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
     """One row per text with all its runs of string starts."""
     order = np.lexsort([id_, key])
-    key, id_, runs = key[order], id_[order], np.column_stack([first, count]).astype("<i4")[order]
+    key, id_, runs = key[order], id_[order], runs.reshape(-1, 2)[order]
     edge = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (id_[1:] != id_[:-1])))
     return pa.RecordBatch.from_arrays(
         [pa.array(key[edge]), pa.array(id_[edge]),
@@ -285,7 +285,7 @@ def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, leng
         found = []
         for bucket, *columns in _receive(batches, kinds):
             if sum(len(f[0]) for f in found) > MAX_HELD:
-                yield _cuts_of(*map(np.concatenate, zip(*found)))
+                yield pack_cuts(*map(np.concatenate, zip(*found)))
                 found = []
             key, id_, first, count, body = map(np.concatenate, columns)
             count = count.astype(np.int64)
@@ -305,7 +305,15 @@ def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, leng
                 owner = entry[runs]
                 found.append((key[owner], id_[owner], first[owner] + inner[runs], np.add.reduceat(cut, runs)))
         if found:
-            yield _cuts_of(*map(np.concatenate, zip(*found)))
+            yield pack_cuts(*map(np.concatenate, zip(*found)))
+
+    def pack_cuts(key, id_, first, count) -> pa.RecordBatch:
+        # a text has cuts in many buckets: they travel in one row per group of texts
+        return _send(key % anchor_buckets, {"key": key, "id": id_, "runs": np.column_stack([first, count]).astype("<i4")})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, *columns in _receive(batches, {"key": "<i8", "id": "<i8", "runs": "<i4"}):
+            yield _cuts_of(*map(np.concatenate, columns))
 
     # of equal texts the first alone is searched; the others are cut as a whole
     firsts = texts.groupBy("content").agg(F.min(F.struct("id", "key")).alias("first"))
@@ -313,8 +321,10 @@ def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, leng
              .select("first.key", "anchors"))
     sent = rows.join(asked, "key").mapInArrow(
         send, "bucket long, key binary, id binary, first binary, count binary, body binary")
-    return (sent.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(compare, "key long, id long, cuts binary"))
+    found = (sent.repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(compare, "bucket long, key binary, id binary, runs binary"))
+    return (found.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(gather, "key long, id long, cuts binary"))
 
 
 _RESULT = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
