@@ -10,7 +10,9 @@ bucket at a time, in three steps:
 2. Suffix buckets. Texts that equal an earlier one are cut as a whole and need no
    search. For every shared anchor of the others, the stretch of text whose strings
    have it is sent to the anchor's bucket; equal stretches of a task are merged
-   beforehand. Each bucket sorts its suffixes by itself. They are compared by their
+   beforehand. An anchor that very many texts share would fill its bucket with the
+   different text around it, so its strings are sent one by one, each to the bucket
+   of its own hash, and once per task. Each bucket sorts its suffixes by itself. They are compared by their
    first bytes; those that agree for longer are told apart by the ranks of a
    difference cover sample, which is sorted beforehand, so no comparison reads a
    long tie.
@@ -49,6 +51,18 @@ BUCKET_BYTES = 4 << 20
 #: Bytes of text stretches among which a task looks for equal ones before it sends them.
 MAX_HELD_BYTES = 24 << 20
 
+#: A frequent anchor has stretches of more than this share of a bucket.
+FREQUENT = 1 / 4
+
+#: Stretches of an anchor that are expected in the sample if it is just frequent, and their usual size.
+SAMPLED, STRETCH_BYTES = 32, 80
+
+#: Strings of frequent anchors that a task takes apart at a time.
+MAX_APART = 1 << 18
+
+#: Buckets over which the texts with one shared anchor are spread.
+SPREAD = 64
+
 #: Cuts that a task gathers before it passes them on.
 MAX_HELD = 1 << 20
 
@@ -87,6 +101,30 @@ def _code(marks: np.ndarray, buckets: int) -> np.ndarray:
     return ((marks % np.uint64(buckets)) << np.uint64(32) | marks >> np.uint64(32)).astype(np.int64)
 
 
+def _strings_of(count: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of stretches that lie behind each other: (stretch, place in
+    the stretch, place among all bytes)."""
+    begin = np.cumsum(count + length - 1) - (count + length - 1)
+    entry = np.repeat(np.arange(len(count)), count)
+    inner = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
+    return entry, inner, begin[entry] + inner
+
+
+def _is_later(alike: np.ndarray, id_: np.ndarray) -> np.ndarray:
+    """Whether an equal value of ``alike`` has a smaller id."""
+    order = np.lexsort([id_, alike])
+    new = np.append(True, alike[order][1:] != alike[order][:-1])[:len(order)]
+    later = np.zeros(len(order), bool)
+    later[order] = id_[order] > id_[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return later
+
+
+def _runs_of(cut: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unbroken runs of cut strings within a stretch: (first string, number)."""
+    runs = np.flatnonzero(cut & ~(np.append(False, cut[:-1]) & (inner > 0)))
+    return runs, np.add.reduceat(cut, runs, dtype=np.int64) if len(runs) else runs
+
+
 def _send(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket, each column's values as bytes."""
     order = np.argsort(buckets, kind="stable")
@@ -113,6 +151,29 @@ def _receive(batches: Iterator[pa.RecordBatch], kinds: dict[str, str]) -> Iterat
         yield joined()
 
 
+def frequent_anchors(texts: DataFrame, length: int, bucket_bytes: int) -> np.ndarray:
+    """Hashes of the anchors that would fill a good part of a bucket alone.
+
+    They are found in a sample of the texts. The sample decides only how strings
+    are dealt to buckets; what is cut does not depend on it.
+    """
+    most = int(bucket_bytes * FREQUENT)
+    one_in = max(1, most // (SAMPLED * STRETCH_BYTES))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                _, count, _, marks = anchor_runs(*buffer_of(block.column("text")), length)
+                names, place = np.unique(marks, return_inverse=True)
+                size = np.bincount(place, count + length - 1, len(names)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(size)], ["mark", "size"])
+
+    sample = texts.where(F.pmod("key", F.lit(one_in)) == 0).select("text")
+    found = (sample.mapInArrow(weigh, "mark long, size long").groupBy("mark").agg(F.sum("size").alias("size"))
+             .where(F.col("size") * one_in > most).select("mark").collect())
+    return np.array([r.mark for r in found], np.int64).view(np.uint64)
+
+
 def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """(content, anchors): the anchors of a text that a different text has too.
 
@@ -132,9 +193,10 @@ def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                 shared = np.bincount(group[1:][again], minlength=len(marks) + 1)[group] > 0
                 code = _code(marks, buckets)
                 for some, sign in ((first, False), (shared, True)):
-                    # anchors shared within the block are known to be so already: negative buckets
+                    # anchors shared within the block are known to be so already: negative buckets,
+                    # of which each anchor has several, as nothing has to meet there
                     bucket = code[some] >> 32
-                    sent = _send(~bucket if sign else bucket, {"short": code[some].astype("<u4"), "text": doc[some].astype("<u4")})
+                    sent = _send(~(bucket + buckets * (key[0] % SPREAD)) if sign else bucket, {"short": code[some].astype("<u4"), "text": doc[some].astype("<u4")})
                     texts_of = [np.unique(np.frombuffer(t, "<u4"), return_inverse=True) for t in sent.column("text").to_pylist()]
                     yield pa.RecordBatch.from_arrays(
                         [sent.column("bucket"), sent.column("short"),
@@ -144,7 +206,7 @@ def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, short, text, keys in _receive(batches, {"short": "<u4", "text": "<u2", "keys": "<i8"}):
             key = np.concatenate([k[t] for k, t in zip(keys, text)])
-            code = np.concatenate(short).astype(np.int64) | max(bucket, ~bucket) << 32
+            code = np.concatenate(short).astype(np.int64) | max(bucket, ~bucket) % buckets << 32
             if bucket >= 0:
                 order = np.lexsort([key, code])
                 code, key = code[order], key[order]
@@ -235,14 +297,11 @@ def _cuts_of(key: np.ndarray, id_: np.ndarray, runs: np.ndarray) -> pa.RecordBat
          pa.array([part.tobytes() for part in np.split(runs, edge[1:])], pa.binary())], ["key", "id", "cuts"])
 
 
-def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, length: int, buckets: int,
-                     anchor_buckets: int) -> DataFrame:
-    """(key, id, cuts): starts of strings that a text with a smaller id has too,
-    as runs (first start, number of starts), two integers each.
-
-    All columns of ``rows`` are used here, as they are where the cuts are made,
-    so that Spark shuffles the rows once and reads that shuffle twice.
-    """
+def dealt_strings(rows: DataFrame, asked: DataFrame, length: int, buckets: int, anchor_buckets: int,
+                  frequent: np.ndarray) -> DataFrame:
+    """(bucket, key, id, first, count, body): the stretches of text with the
+    anchors that are ``asked`` for each key, packed by bucket, so that equal
+    strings meet in one. Strings known to be cut go to negative buckets."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -251,27 +310,48 @@ def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, leng
                 first, count, doc, marks = anchor_runs(data, offsets, length)
                 known = np.frombuffer(b"".join(b"".join(a) for a in block.column("anchors").to_pylist()), "<i8")
                 some = np.isin(_code(marks, anchor_buckets), known)
-                first, count, doc = first[some], count[some], doc[some]
+                first, count, doc, marks = first[some], count[some], doc[some], marks[some]
                 body = np.empty(len(first), object)
                 body[:] = [data[a:a + n].tobytes() for a, n in zip(first.tolist(), (count + length - 1).tolist())]
                 held.append((block.column("key").to_numpy()[doc], block.column("id").to_numpy()[doc],
                              (first - offsets[doc]).astype("<i4"), count.astype("<u2"),
-                             (mix(marks[some]) % np.uint64(buckets)).astype(np.int64),
+                             (mix(marks) % np.uint64(buckets)).astype(np.int64), np.isin(marks, frequent),
                              hash_spans(padded(data), first, count + length - 1), body))
                 size += int(count.sum()) + length * len(count)
                 if size > MAX_HELD_BYTES:
-                    yield pack(*map(np.concatenate, zip(*held)))
+                    yield from merge(*map(np.concatenate, zip(*held)))
                     held, size = [], 0
         if held:
-            yield pack(*map(np.concatenate, zip(*held)))
+            yield from merge(*map(np.concatenate, zip(*held)))
 
-    def pack(key, id_, first, count, bucket, alike, body) -> pa.RecordBatch:
+    def merge(key, id_, first, count, bucket, often, alike, body) -> Iterator[pa.RecordBatch]:
         # of equal stretches the smallest id's is sorted; the others are known to be cut
-        order = np.lexsort([id_, alike])
-        new = np.append(True, alike[order][1:] != alike[order][:-1])[:len(order)]
-        cut = np.zeros(len(order), bool)
-        cut[order] = id_[order] > id_[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        cut = _is_later(alike, id_)
         body[cut], bucket[cut] = b"", ~(key[cut] % buckets)
+        whole = cut | ~often
+        yield pack(*[c[whole] for c in (key, id_, first, count, bucket, body)])
+        rest = np.flatnonzero(~whole)
+        part = np.cumsum(count[rest], dtype=np.int64) // MAX_APART
+        for some in np.split(rest, np.flatnonzero(np.diff(part)) + 1):
+            if len(some):
+                yield take_apart(*[c[some] for c in (key, id_, first, count, body)])
+
+    def take_apart(key, id_, first, count, body) -> pa.RecordBatch:
+        data = b"".join(body)
+        entry, inner, place = _strings_of(count.astype(np.int64), length)
+        alike = hash_spans(padded(np.frombuffer(data, np.uint8)), place, np.full(len(place), length))
+        cut = _is_later(alike, id_[entry])
+        runs, number = _runs_of(cut, inner)
+        sent = np.flatnonzero(~cut)
+        string = np.empty(len(runs) + len(sent), object)
+        string[:] = [b""] * len(runs) + [data[a:a + length] for a in place[sent].tolist()]
+        both = np.append(runs, sent)
+        owner = entry[both]
+        return pack(key[owner], id_[owner], (first[owner] + inner[both]).astype("<i4"),
+                    np.append(number, np.ones(len(sent), np.int64)).astype("<u2"),
+                    np.append(~(key[entry[runs]] % buckets), (alike[sent] % np.uint64(buckets)).astype(np.int64)), string)
+
+    def pack(key, id_, first, count, bucket, body) -> pa.RecordBatch:
         order = np.argsort(bucket, kind="stable")
         names, edge = np.unique(bucket[order], return_index=True)
         parts = np.split(order, edge[1:]) if len(order) else []
@@ -280,6 +360,18 @@ def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, leng
             [pa.array(names, pa.int64()), *[pa.array([v[p].tobytes() for p in parts], pa.binary()) for v in columns.values()],
              pa.array([b"".join(body[p]) for p in parts], pa.binary())], ["bucket", *columns, "body"])
 
+    return rows.join(asked, "key").mapInArrow(
+        send, "bucket long, key binary, id binary, first binary, count binary, body binary")
+
+
+def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, length: int, buckets: int,
+                     anchor_buckets: int, frequent: np.ndarray) -> DataFrame:
+    """(key, id, cuts): starts of strings that a text with a smaller id has too,
+    as runs (first start, number of starts), two integers each.
+
+    All columns of ``rows`` are used here, as they are where the cuts are made,
+    so that Spark shuffles the rows once and reads that shuffle twice.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"key": "<i8", "id": "<i8", "first": "<i4", "count": "<u2", "body": "u1"}
         found = []
@@ -292,18 +384,16 @@ def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, leng
             if bucket < 0:
                 found.append((key, id_, first, count))
                 continue
-            begin = np.cumsum(count + length - 1) - (count + length - 1)
-            entry = np.repeat(np.arange(len(count)), count)
-            inner = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
-            order, new = sort_suffixes(np.append(body, np.zeros(PERIOD + 8, np.uint8)), begin[entry] + inner, length)
+            entry, inner, place = _strings_of(count, length)
+            order, new = sort_suffixes(np.append(body, np.zeros(PERIOD + 8, np.uint8)), place, length)
             group = np.cumsum(new) - 1
             least = np.minimum.reduceat(id_[entry[order]], np.flatnonzero(new))
             cut = np.zeros(len(entry), bool)
             cut[order] = id_[entry[order]] > least[group]
-            runs = np.flatnonzero(cut & ~(np.append(False, cut[:-1]) & (inner > 0)))
+            runs, number = _runs_of(cut, inner)
             if len(runs):
                 owner = entry[runs]
-                found.append((key[owner], id_[owner], first[owner] + inner[runs], np.add.reduceat(cut, runs)))
+                found.append((key[owner], id_[owner], first[owner] + inner[runs], number))
         if found:
             yield pack_cuts(*map(np.concatenate, zip(*found)))
 
@@ -319,8 +409,7 @@ def repeated_strings(rows: DataFrame, texts: DataFrame, anchors: DataFrame, leng
     firsts = texts.groupBy("content").agg(F.min(F.struct("id", "key")).alias("first"))
     asked = (anchors.groupBy("content").agg(F.collect_list("anchors").alias("anchors")).join(firsts, "content")
              .select("first.key", "anchors"))
-    sent = rows.join(asked, "key").mapInArrow(
-        send, "bucket long, key binary, id binary, first binary, count binary, body binary")
+    sent = dealt_strings(rows, asked, length, buckets, anchor_buckets, frequent)
     found = (sent.repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(compare, "bucket long, key binary, id binary, runs binary"))
     return (found.repartition("bucket").sortWithinPartitions("bucket")
@@ -364,7 +453,8 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
     buckets = min(max(12, -(-total // bucket_bytes)), 1 << 20)
     anchor_buckets = max(12, buckets // 8)
     copies = whole_copies(texts)
-    cuts = repeated_strings(rows, texts, shared_anchors(texts, length, anchor_buckets), length, buckets, anchor_buckets)
+    cuts = repeated_strings(rows, texts, shared_anchors(texts, length, anchor_buckets), length, buckets, anchor_buckets,
+                            frequent_anchors(texts, length, bucket_bytes))
     # no cuts in particular means all of the text
     cuts = cuts.union(copies.withColumn("cuts", F.unhex(F.lit(""))))
     cuts = cuts.groupBy("key").agg(F.collect_list(F.struct("id", "cuts")).alias("cuts"))

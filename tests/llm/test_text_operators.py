@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerlint.llm import (byte_bpe, decontamination, license_scan, near_duplicates, quality_classifier, quality_rules,
                             repeated_passages, toxicity, url_filter, warc)
@@ -55,6 +56,29 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == cut_plainly(texts, repeated_passages.LENGTH)
 
 
+def test_a_passage_of_all_texts_fills_no_bucket(spark):
+    pick = random.Random(5)
+    own = lambda: "".join(pick.choices("abcdefgh ", k=90))
+    passage = "".join(pick.choices("ijklmnop ", k=70))
+    texts = {i: own() + passage + own() for i in range(1500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = repeated_passages.cut_repeated_passages(docs, ["doc_id"], bucket_bytes=20_000)
+    got = {r.row.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()}
+    assert got == cut_plainly(texts, repeated_passages.LENGTH)
+
+    rows = docs.selectExpr("doc_id AS key", "doc_id AS id", "text")
+    frequent = repeated_passages.frequent_anchors(rows, 50, 20_000)
+    marks = [repeated_passages.anchor_runs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]), 50)[3]
+             for t in (texts[0], texts[1])]
+    shared = repeated_passages._code(np.intersect1d(*marks), 12).tobytes()
+    asked = rows.select("key").withColumn("anchors", F.array(F.lit(shared)))
+
+    def largest(often):
+        dealt = repeated_passages.dealt_strings(rows, asked, 50, 64, 12, often)
+        return dealt.groupBy("bucket").agg(F.sum(F.octet_length("body")).alias("n")).agg(F.max("n")).head()[0]
+    assert largest(frequent) < largest(frequent[:0]) / 2
+
+
 def test_suffixes_are_sorted_by_their_bytes():
     pick = np.random.default_rng(1)
     data = pick.choice(np.frombuffer(b"ab", np.uint8), 3000)
