@@ -1,58 +1,45 @@
 """Streaming sensor alerts: debounce and latch per device, with restartable state.
 
-Plan: read sensor replies as a stream with a declared schema, drop repeated
-deliveries of a reading_id (state store), match rules with a stream-static
-join, then ``applyInPandasWithState`` keyed by device runs the alert rule.
-Keys are spread over the state store partitions; a micro-batch bounds how
-many readings one device contributes at a time. The per-device state is a
-handful of scalars: last value, retry count, open flag and the position of
-the last accepted reading, so late or repeated readings are ignored.
-
-One ``foreachBatch`` sink writes each micro-batch's outputs into folders
-named by batch id with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding rows: fired alerts, the outbox
-of delivered fault records (debug fleets excluded) and the quarantine of
-unusable readings, and the latest state of each device touched by the
-batch (from which the per-fleet ``states.csv`` files are written).
+Plan: read sensor replies as a stream with a declared schema and drop repeated
+deliveries of a reading_id (state store). Each micro-batch is then handled as a
+table in ``foreachBatch``: match rules with a join, set late readings apart and
+replay the alert rule with the chunked windows of ``operators.sensors``. No task
+is given all readings of a device, so a batch may be a whole backlog. The replay
+starts from the state that earlier batches reached: per device the last value,
+retry count, open flag and the position of the last accepted reading, saved next
+to the stream's own checkpoint, one folder per batch.
+
+Each micro-batch's outputs go into folders named by batch id with overwrite,
+so a batch replayed after a failure replaces its own output instead of adding
+rows: fired alerts, the outbox of delivered fault records (debug fleets
+excluded) and the quarantine of unusable readings, and the latest state of each
+device touched by the batch (from which the per-fleet ``states.csv`` files are
+written).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark import cloudpickle
 
 from ledgerlint.operators import sensors as ops
-from ledgerlint.session import session_time_zone
+from ledgerlint.session import materialize, session_time_zone
 from ledgerlint.sources.tables import SCHEMAS
 
-# The functions here run in Python workers; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("reading_id", T.LongType()),
-    T.StructField("fleet", T.StringType()), T.StructField("object_id", T.StringType()),
-    T.StructField("name", T.StringType()), T.StructField("state_key", T.StringType()),
-    T.StructField("polled_us", T.LongType()), T.StructField("landed_us", T.LongType()),
-    T.StructField("body", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("value_text", T.StringType()), T.StructField("retry_qty", T.IntegerType()),
-    T.StructField("alert_open", T.IntegerType())])
-STATE_SCHEMA = T.StructType([
+REACHED_SCHEMA = T.StructType([
+    T.StructField("fleet", T.StringType()), T.StructField("state_key", T.StringType()),
     T.StructField("last_value", T.StringType()), T.StructField("retry_qty", T.IntegerType()),
-    T.StructField("alert_open", T.IntegerType()), T.StructField("last_polled_us", T.LongType()),
+    T.StructField("alert_open", T.IntegerType()), T.StructField("last_polled", T.TimestampType()),
     T.StructField("last_id", T.LongType())])
-_OUT_COLUMNS = [f.name for f in OUT_SCHEMA.fields]
 
 
 def step(state: tuple, value_text: str, abnormal: bool, n: int) -> tuple[tuple, bool]:
-    """One reading through the debounce-and-latch rule: (new state, fired)."""
+    """One reading through the debounce-and-latch rule: (new state, fired).
+
+    The rule in plain form, for single readings; batches are replayed by
+    ``operators.sensors.alert_history``.
+    """
     last, retry, is_open = state
     if not abnormal:
         return (value_text, 0, 0), False
@@ -64,81 +51,72 @@ def step(state: tuple, value_text: str, abnormal: bool, n: int) -> tuple[tuple,
     return (value_text, retry, 1 if fired else is_open), fired
 
 
-def _device_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["landed_us", "reading_id"], kind="mergesort")
-    if state.exists:
-        last, retry, is_open, last_polled, last_id = state.get
-    else:
-        first = pdf.iloc[0]
-        last = None if pd.isna(first["s_last"]) else first["s_last"]
-        retry = 0 if pd.isna(first["s_retry"]) else int(first["s_retry"])
-        is_open = 0 if pd.isna(first["s_open"]) else int(first["s_open"])
-        last_polled, last_id = None, None
-    out = []
-    for r in pdf.itertuples(index=False):
-        base = dict(reading_id=r.reading_id, fleet=r.fleet, object_id=r.object_id, name=r.name,
-                    state_key=r.state_key, polled_us=r.polled_us, landed_us=r.landed_us, body=r.body,
-                    reason=None, value_text=None, retry_qty=None, alert_open=None)
-        if isinstance(r.reject_reason, str):
-            out.append({**base, "kind": "REJECT", "reason": r.reject_reason})
-            continue
-        if last_polled is not None and (r.polled_us, r.reading_id) <= (last_polled, last_id):
-            out.append({**base, "kind": "REJECT", "reason": "LATE"})
-            continue
-        (last, retry, is_open), fired = step((last, retry, is_open), r.value_text, bool(r.abnormal), int(r.n))
-        last_polled, last_id = r.polled_us, r.reading_id
-        if fired:
-            out.append({**base, "kind": "FIRED", "value_text": r.value_text, "retry_qty": retry,
-                        "alert_open": is_open})
-    if last_polled is not None:
-        state.update((last, retry, is_open, last_polled, last_id))
-        first = pdf.iloc[0]
-        out.append(dict(kind="STATE", reading_id=last_id, fleet=first["fleet"], object_id=first["object_id"],
-                        name=first["name"], state_key=first["state_key"], polled_us=last_polled, landed_us=None,
-                        body=None, reason=None, value_text=last, retry_qty=retry, alert_open=is_open))
-    yield pd.DataFrame(out, columns=_OUT_COLUMNS)
-
-
-def alert_events(readings: DataFrame, rules: DataFrame, start: DataFrame, settings: DataFrame) -> DataFrame:
-    """Streaming FIRED and REJECT events from a stream of raw replies."""
-    parsed = ops.parse_readings(readings.dropDuplicates(["reading_id"]), rules)
-    seeded = (parsed.join(start.select("fleet", "state_key", F.col("last_value").alias("s_last"),
-                                       F.col("retry_qty").alias("s_retry"), F.col("alert_open").alias("s_open")),
-                          ["fleet", "state_key"], "left")
-              .join(settings.select("fleet", F.col("retry_qty_then_alert").alias("n")), "fleet", "left"))
-    rows = seeded.select(
-        "reading_id", "fleet", "object_id", "name", "state_key", "reject_reason", "value_text", "body",
-        F.unix_micros("polled_at").alias("polled_us"), F.unix_micros("landed_at").alias("landed_us"),
-        F.coalesce(ops.is_abnormal(F.col("alert_type"), F.col("value"), F.col("threshold")), F.lit(False))
-         .alias("abnormal"),
-        F.coalesce("n", F.lit(ops.DEFAULT_RETRY_QTY)).alias("n"), "s_last", "s_retry", "s_open")
-    return rows.groupBy("fleet", "object_id", "name").applyInPandasWithState(
-        _device_state, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _sink(spark: SparkSession, out_dir: str, rules: DataFrame, settings: DataFrame):
+def reject_late(readings: DataFrame, reached: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Parsed readings with the reason LATE where a usable reading of the device
+    with a higher (polled_at, reading_id) landed before, in this batch or an earlier one.
+
+    The highest position so far is a running maximum per device and stretch of
+    landing time, and one over the small table of stretches.
+    """
+    device = ["fleet", "object_id", "name"]
+    stretch = F.coalesce(F.floor(F.unix_micros("landed_at") / F.lit(chunk_seconds * 1_000_000)), F.lit((1 << 63) - 1))
+    rows = readings.withColumn("_device", F.struct(*device)).withColumn("_stretch", stretch).withColumn(
+        "_at", F.when(F.col("reject_reason").isNull(), F.struct("polled_at", "reading_id")))
+    earlier = Window.partitionBy("_device").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (rows.groupBy("_device", "_stretch").agg(F.max("_at").alias("_most"))
+                 .select("_device", "_stretch", F.max("_most").over(earlier).alias("_earlier")))
+    before = (Window.partitionBy("_device", "_stretch").orderBy(F.col("landed_at").asc_nulls_last(), "reading_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    last = reached.select("fleet", "state_key", F.struct(F.col("last_polled").alias("polled_at"),
+                                                         F.col("last_id").alias("reading_id")).alias("_reached"))
+    rows = (rows.withColumn("_before", F.max("_at").over(before))
+            .join(stretches, ["_device", "_stretch"], "left").join(F.broadcast(last), ops.DEVICE, "left"))
+    late = F.lit(False)
+    for most in ("_before", "_earlier", "_reached"):
+        late = late | F.coalesce(F.col("_at") <= F.col(most), F.lit(False))
+    return rows.withColumn("reject_reason", F.when(late, F.lit("LATE")).otherwise(F.col("reject_reason"))) \
+               .select(*readings.columns)
+
+
+def starting_state(start: DataFrame, reached: DataFrame) -> DataFrame:
+    """State of each device before a batch: the one it reached, else its first."""
+    state = ["last_value", "retry_qty", "alert_open"]
+    first = start.groupBy(*ops.DEVICE).agg(F.min_by(F.struct(*state), "rule_order").alias("s"))
+    joined = first.join(reached.select(*ops.DEVICE, F.struct(*state).alias("r")), ops.DEVICE, "left")
+    return joined.select(*ops.DEVICE, *[F.when(F.col("r").isNotNull(), F.col(f"r.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+                                        for c in state])
+
+
+def _sink(spark: SparkSession, out_dir: str, checkpoint: str, rules: DataFrame, settings: DataFrame, start: DataFrame):
     tz = session_time_zone(spark)
 
-    def write_batch(events: DataFrame, batch_id: int) -> None:
-        events = events.persist()
-        fired = events.where(F.col("kind") == "FIRED").select(
-            "reading_id", "fleet", "object_id", "name", "state_key", "value_text",
-            F.timestamp_micros("polled_us").alias("polled_at"))
-        reports = ops.fault_reports(fired, rules, settings, tz).select(*ops.REPORT_COLUMNS)
+    def write_batch(replies: DataFrame, batch_id: int) -> None:
+        reached = (spark.read.schema(REACHED_SCHEMA).parquet(f"{checkpoint}/devices/batch={batch_id - 1}") if batch_id
+                   else spark.createDataFrame([], REACHED_SCHEMA))
+        # the rows feed several plans, but the state store may be asked only once per batch
+        parsed = materialize(ops.parse_readings(replies, rules))
+        readings = reject_late(parsed, reached).persist()
+        # one row per configured device; a shuffled join would bring all readings of a device to one task
+        history = ops.alert_history(readings, F.broadcast(starting_state(start, reached)), F.broadcast(settings)).persist()
+        reports = ops.fault_reports(history.where("fired"), rules, settings, tz).select(*ops.REPORT_COLUMNS)
         reports.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
         written = spark.read.parquet(f"{out_dir}/alerts/batch={batch_id}")
         written.where("delivered").drop("delivered") \
                .write.mode("overwrite").parquet(f"{out_dir}/outbox/batch={batch_id}")
-        events.where(F.col("kind") == "STATE").select(
-            "fleet", "state_key", F.col("value_text").alias("last_value"), "retry_qty", "alert_open",
-            F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
-        events.where(F.col("kind") == "REJECT").select(
-            "reading_id", "fleet", "object_id", "name", F.timestamp_micros("polled_us").alias("polled_at"),
-            F.timestamp_micros("landed_us").alias("landed_at"), "body", "reason") \
+        touched = history.groupBy(*ops.DEVICE).agg(
+            F.max_by(F.struct(F.col("value_text").alias("last_value"), "retry_qty", "alert_open",
+                              F.col("polled_at").alias("last_polled"), F.col("reading_id").alias("last_id")),
+                     F.struct("polled_at", "reading_id")).alias("s")).select(*ops.DEVICE, "s.*")
+        reached.join(touched, ops.DEVICE, "left_anti").unionByName(touched) \
+               .write.mode("overwrite").parquet(f"{checkpoint}/devices/batch={batch_id}")
+        touched.select(*ops.DEVICE, "last_value", "retry_qty", "alert_open", F.lit(batch_id).cast("long").alias("batch_id")) \
+               .write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
+        readings.where(F.col("reject_reason").isNotNull()).select(
+            "reading_id", "fleet", "object_id", "name", "polled_at", "landed_at", "body",
+            F.col("reject_reason").alias("reason")) \
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        events.unpersist()
+        history.unpersist()
+        readings.unpersist()
     return write_batch
 
 
@@ -157,8 +135,8 @@ def run_alert_stream(spark: SparkSession, source: str, files: DataFrame, out_dir
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         reader, source = reader.option("pathGlobFilter", path.getName()), path.getParent().toString()
-    events = alert_events(reader.parquet(source), rules, start, settings)
-    query = (events.writeStream.foreachBatch(_sink(spark, out_dir, rules, settings))
+    replies = reader.parquet(source).dropDuplicates(["reading_id"])
+    query = (replies.writeStream.foreachBatch(_sink(spark, out_dir, checkpoint, rules, settings, start))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
