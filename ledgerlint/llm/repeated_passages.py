@@ -45,8 +45,14 @@ PERIOD, COVER = 7, (0, 1, 3)
 #: A stretch is cut after so many strings, which only matters in monotonous text.
 MAX_STRINGS = 256
 
-#: Bytes of text per suffix bucket, on average; anchors take eight times as much.
-BUCKET_BYTES = 4 << 20
+#: Bytes of text per suffix bucket, on average. Sorting takes some 60 times as much memory.
+BUCKET_BYTES = 1 << 20
+
+#: Suffix buckets' worth of text per bucket of anchors, which take less room.
+ANCHOR_SHARE = 32
+
+#: Tasks that share out the buckets of anchors, which they take one by one.
+MOST_TASKS = 1 << 14
 
 #: Bytes of text stretches among which a task looks for equal ones before it sends them.
 MAX_HELD_BYTES = 24 << 20
@@ -218,7 +224,7 @@ def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(sent.columns, ["content", "anchors"])
 
     sent = texts.select("content", "text").mapInArrow(send, "bucket long, short binary, text binary, keys binary")
-    return (sent.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    return (sent.repartition(min(buckets, MOST_TASKS), "bucket").sortWithinPartitions("bucket")
             .mapInArrow(compare, "content long, anchors binary"))
 
 
@@ -248,10 +254,13 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     window = np.ndarray((len(data) - span + 1,), f"V{span}", data, 0, (1,))[sample]
     table = np.ones((len(sample), span + 1), np.uint8)
     table[:, :span] = window.view(np.uint8).reshape(-1, span)
+    del window
     strings = table.view(f"S{span + 1}").ravel()
     order = np.argsort(strings, kind="stable")
+    strings = strings[order]
     ranks = np.zeros(len(data), np.int32)
-    ranks[sample[order]] = np.cumsum(np.append(True, strings[order][1:] != strings[order][:-1])[:len(order)])
+    ranks[sample[order]] = np.cumsum(np.append(True, strings[1:] != strings[:-1])[:len(order)])
+    del strings, table
     # common[a, b]: the distance from places a and b, modulo PERIOD, at which both are sampled
     common = np.array([[next(d for d in range(PERIOD) if cover[(a + d) % PERIOD] and cover[(b + d) % PERIOD])
                         for b in range(PERIOD)] for a in range(PERIOD)])
@@ -450,8 +459,8 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str], id_column: str = "do
                        F.xxhash64(id_, body).alias("key"), column_ref(text).cast("string").alias("text"))
     texts = rows.select("key", "id", "text", F.xxhash64("text").alias("content")).where(F.octet_length("text") >= length)
     total = texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    buckets = min(max(12, -(-total // bucket_bytes)), 1 << 20)
-    anchor_buckets = max(12, buckets // 8)
+    buckets = max(12, -(-total // bucket_bytes))
+    anchor_buckets = max(12, buckets // ANCHOR_SHARE)
     copies = whole_copies(texts)
     cuts = repeated_strings(rows, texts, shared_anchors(texts, length, anchor_buckets), length, buckets, anchor_buckets,
                             frequent_anchors(texts, length, bucket_bytes))

@@ -128,14 +128,17 @@ def map_documents(docs: DataFrame, text: str, keep: Sequence[str],
     """Run ``compute`` on blocks of the texts, with no shuffle.
 
     Returns struct column ``row`` with the columns ``keep`` as they came, and
-    the computed ``fields``. Kept columns cannot clash with computed ones.
+    the computed ``fields``. Kept columns cannot clash with computed ones. A text
+    that is kept travels once, as part of the row.
     """
-    rows = docs.select(
-        F.struct(F.lit(True).alias("_"), *[column_ref(c) for c in keep]).alias("row"),
-        column_ref(text).cast("string").alias("text"))
+    row = F.struct(F.lit(True).alias("_"), *[column_ref(c) for c in keep]).alias("row")
+    in_row = text in keep
+    rows = docs.select(row) if in_row else docs.select(row, column_ref(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if in_row:
+                batch = batch.append_column("text", batch.column("row").field(text).cast(pa.string()))
             for block in blocks(batch, "text"):
                 found = compute(block.column("text"))
                 yield pa.RecordBatch.from_arrays(
