@@ -11,6 +11,9 @@ supplier's key is split by AQE's skew-join handling.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,3 +219,40 @@ def unlisted_supplier_accounts(verdicts: DataFrame) -> DataFrame:
                  F.count_distinct("company", "proposal_id").alias("proposals"),
                  F.min("proposal_date").alias("first_date"),
                  F.max("proposal_date").alias("last_date")))
+
+
+def uncheckable_payment_lines(items: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Lines the check skips or can never confirm: UNKNOWN_SUPPLIER (no such
+    supplier), NO_NIP or NO_ACCOUNT (a Polish supplier's line without a usable one)."""
+    keys = ["company", "proposal_id", "proposal_item_id", "objid", "identity"]
+    unknown = items.join(suppliers.select(F.col("supplier_id").alias("identity")), "identity", "left_anti") \
+                   .select(*keys, F.lit("UNKNOWN_SUPPLIER").alias("reason"))
+    reason = F.when(F.col("skipped"), F.lit("NO_NIP")).when(F.col("account").isNull(), F.lit("NO_ACCOUNT"))
+    polish = payment_lines(items, suppliers).select(*keys, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return unknown.unionByName(polish)
+
+
+def account_days(lines: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Each distinct checkable (nip, account) once for every snapshot day, in the
+    form of payment lines. ``days`` is the calendar of the archive."""
+    accounts = lines.where(~F.col("skipped") & F.col("account").isNotNull()).select("nip", "account").distinct()
+    calendar = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    return accounts.select("nip", "account", F.explode(calendar).alias("proposal_date"), F.lit(False).alias("skipped"))
+
+
+def account_timeline(lines: DataFrame, direct: DataFrame, masked: DataFrame) -> DataFrame:
+    """Maximal runs of snapshot days on which an account has the same result.
+
+    ``lines`` come from ``account_days``. A window holds one account's days, so
+    its size is that of the calendar, however many payments an account has.
+    """
+    keys = ["snapshot_date", "nip", "account"]
+    hits = direct.select(*keys).unionByName(masked.select(*keys)).distinct().withColumn("listed", F.lit(True))
+    results = lines.select(F.col("proposal_date").alias("snapshot_date"), "nip", "account").join(hits, keys, "left") \
+                   .withColumn("listed", F.coalesce("listed", F.lit(False)))
+    by_day = Window.partitionBy("nip", "account").orderBy("snapshot_date")
+    turned = F.coalesce(F.col("listed") != F.lag("listed").over(by_day), F.lit(True)).cast("int")
+    runs = results.withColumn("turned", turned).withColumn("run", F.sum("turned").over(by_day))
+    return runs.groupBy("nip", "account", "run").agg(
+        F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"),
+        F.first("listed").alias("listed"), F.count(F.lit(1)).alias("days")).drop("run")

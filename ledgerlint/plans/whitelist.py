@@ -7,25 +7,33 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlint.operators import whitelist as op
 from ledgerlint.session import materialize, work_dir
 from ledgerlint.sources.tables import read_table
+from ledgerlint.sources.whitelist_store import WhitelistStore
 
 PUBLISH_AS_OF = dt.date(2026, 9, 15)
 
 
+def published_days(spark: SparkSession, tables_dir: str) -> WhitelistStore:
+    """The published days of a folder's documents, brought up to date."""
+    source_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = WhitelistStore(spark, f"{work_dir(spark)}/whitelist_days/{source_key}")
+    return store.publish(read_table(spark, tables_dir, "whitelist_docs"))
+
+
 class _Run:
-    """The inputs and shared intermediate results of one check run."""
+    """The inputs and shared intermediate results of one check run. Index, rounds
+    and masks come from the published days."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.docs = read_table(spark, tables_dir, "whitelist_docs")
+        self.store = published_days(spark, tables_dir)
         items = read_table(spark, tables_dir, "proposal_ledger_item")
         suppliers = read_table(spark, tables_dir, "supplier_info", columns=["supplier_id", "country"])
         self.lines = op.payment_lines(items, suppliers)
-        self.days = op.read_whitelist(self.docs)
-        self.index = op.whitelist_index(self.docs)
+        self.days = self.store.read_whitelist()
+        self.index = self.store.index()
 
     @cached_property
     def hashed(self) -> DataFrame:
@@ -36,7 +44,7 @@ class _Run:
         return op.whitelist_direct_hits(self.lines, self.days, self.index, self.hashed)
 
     def masked(self) -> DataFrame:
-        return op.whitelist_mask_hits(self.lines, self.days, self.index, op.whitelist_masks(self.docs),
+        return op.whitelist_mask_hits(self.lines, self.days, self.index, self.store.masks(),
                                       direct=self.direct())
 
     def verdicts(self) -> DataFrame:
@@ -52,7 +60,8 @@ def whitelist_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _Run(spark, tables_dir).lines
+    suppliers = read_table(spark, tables_dir, "supplier_info", columns=["supplier_id", "country"])
+    return op.payment_lines(read_table(spark, tables_dir, "proposal_ledger_item"), suppliers)
 
 
 def whitelist_direct_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,31 +90,23 @@ def unlisted_supplier_accounts(spark: SparkSession, tables_dir: str) -> DataFram
     return op.unlisted_supplier_accounts(_Run(spark, tables_dir).verdicts())
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+def publish_whitelist(spark: SparkSession, tables_dir: str, as_of: dt.date = PUBLISH_AS_OF) -> DataFrame:
+    """The published index of ``as_of``; days are parsed once and reused until their documents change."""
+    return published_days(spark, tables_dir).index([as_of])
 
-def publish_day(spark: SparkSession, docs: DataFrame, store: str, day: dt.date) -> DataFrame:
-    """Materialise one day's index under ``store`` (partitioned by
-    snapshot_date) unless that day is already complete, then read only it.
 
-    Each day is its own partition folder written with its own commit marker,
-    so replacing one day leaves the others untouched and a half-written day
-    is rebuilt.
-    """
-    part = f"{store.rstrip('/')}/snapshot_date={day.isoformat()}"
-    if not _path_exists(spark, f"{part}/_SUCCESS"):
-        index = op.whitelist_index(docs.where(F.col("snapshot_date") == F.lit(day)))
-        index.select("hash").write.mode("overwrite").parquet(part)
-    return (spark.read.schema("hash string, snapshot_date date").parquet(store)
-            .where(F.col("snapshot_date") == F.lit(day))
-            .select("snapshot_date", "hash"))
+def uncheckable_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment lines that the check skips or can never confirm, with the reason."""
+    suppliers = read_table(spark, tables_dir, "supplier_info", columns=["supplier_id", "country"])
+    return op.uncheckable_payment_lines(read_table(spark, tables_dir, "proposal_ledger_item"), suppliers)
 
 
-def publish_whitelist(spark: SparkSession, tables_dir: str, as_of: dt.date = PUBLISH_AS_OF) -> DataFrame:
-    """The published index of ``as_of``, built once and reused afterwards."""
-    source_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    store = f"{work_dir(spark)}/whitelist_index/{source_key}"
-    return publish_day(spark, read_table(spark, tables_dir, "whitelist_docs"), store, as_of)
+def supplier_account_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of snapshot days on which each supplier account was listed or not."""
+    run = _Run(spark, tables_dir)
+    days = sorted(run.store.days)
+    lines = materialize(op.account_days(run.lines, days))
+    hashed = materialize(op.hashed_candidates(lines, run.days))
+    direct = op.whitelist_direct_hits(lines, run.days, run.index, hashed)
+    masked = op.whitelist_mask_hits(lines, run.days, run.index, run.store.masks(), direct=direct)
+    return op.account_timeline(lines, direct, masked)
