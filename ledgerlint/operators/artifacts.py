@@ -9,7 +9,7 @@ else the four kinds that always exist.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,3 +114,74 @@ def export_artifact_lines(spark: SparkSession, inventory: DataFrame, path: str)
     """Write the lines as text files under ``path`` and return them read back."""
     artifact_lines(inventory).write.mode("errorifexists").text(path)
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+# How a definition row names its artifact: (type, application object, name).
+DEFINED_AS = {
+    "custom_lus": ("CUSTOM_LU", "lu", "package_name"),
+    "custom_enumerations": ("CUSTOM_ENUMERATION", "lu", "lu"),
+    "custom_menu": ("CUSTOM_MENU", "window", "menu_id"),
+    "custom_event": ("CUSTOM_EVENT", "event_lu_name", "event_id"),
+    "quick_report": ("QUICK_REPORT", "category_description", "quick_report_id"),
+}
+# Attributes by the type of their logical unit: the artifact type, and the
+# source that has to hold the unit too.
+ATTRIBUTES_AS = {
+    "CUSTOM_FIELD": ("CUSTOM_FIELD", "custom_fields_tab"),
+    "CUSTOM_LU": ("CUSTOM_LU_ATTRIBUTE", "custom_lus"),
+    "INFO_CARD": ("INFORMATION_CARD", "custom_info_cards_tab"),
+}
+
+
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Equality of ``columns`` in which NULL equals NULL."""
+    out = F.lit(True)
+    for c in columns:
+        out = out & left[c].eqNullSafe(right[c])
+    return out
+
+
+def artifact_list_gaps(definitions: DataFrame) -> DataFrame:
+    """Artifacts that only their definitions or only the consolidated list hold.
+
+    ``definitions`` is the extract of all definition rows, told apart by
+    ``source``. Both sides are stacked and grouped once, which also makes NULL
+    equal NULL; '' counts as NULL.
+    """
+    text = [f.name for f in definitions.schema if f.dataType.simpleString() == "string"]
+    rows = definitions.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in definitions.columns])
+    source = F.col("source")
+
+    def named(df: DataFrame, kind: Column, application_object: Column, name: Column, listed: bool = False) -> DataFrame:
+        return df.select(kind.alias("type"), application_object.alias("application_object"),
+                         name.cast("string").alias("name"), F.lit(listed).alias("listed"))
+
+    def pick(place: int) -> Column:
+        return F.coalesce(*[F.when(source == s, F.col(c[place]).cast("string")) for s, c in DEFINED_AS.items()])
+
+    events = rows.where((source == "custom_event") & (F.col("event_type_db") == "CUSTOM"))
+    kinds = F.coalesce(*[F.when(source == s, F.lit(c[0])) for s, c in DEFINED_AS.items()])
+    plain = named(rows.where(source.isin(*DEFINED_AS) & ((source != "custom_event") | (F.col("event_type_db") == "CUSTOM"))),
+                  kinds, pick(1), pick(2))
+
+    held = F.lit(False)
+    for lu_type, (_, holder) in ATTRIBUTES_AS.items():
+        held = held | ((source == holder) & (F.col("lu_type") == lu_type))
+    units = rows.where(held).select("lu", "lu_type").distinct()
+    attributes = rows.where(source == "custom_field_attributes")
+    attributes = attributes.join(units, _same(attributes, units, ["lu", "lu_type"]), "left_semi")
+    kind = F.coalesce(*[F.when(F.col("lu_type") == t, F.lit(k)) for t, (k, _) in ATTRIBUTES_AS.items()])
+
+    actions = rows.where(source == "custom_event_action")
+    event_keys = events.select("event_lu_name", "event_id").distinct()
+    actions = actions.join(event_keys, _same(actions, event_keys, ["event_lu_name", "event_id"]), "left_semi")
+
+    both = (plain.unionByName(named(attributes, kind, F.col("lu"), F.col("attribute_name")))
+            .unionByName(named(actions, F.lit("CUSTOM_EVENT_ACTION"), F.col("event_lu_name"), F.col("event_id")))
+            .unionByName(named(rows.where(source == "custom_objects_all"), F.col("type"), F.col("application_object"),
+                               F.col("name"), listed=True)))
+    found = both.groupBy("type", "application_object", "name").agg(
+        F.bool_or("listed").alias("listed"), F.bool_and("listed").alias("only_listed"))
+    return found.where(~F.col("listed") | F.col("only_listed")).select(
+        "type", "application_object", "name",
+        F.when(F.col("listed"), F.lit("OBJECT_LIST")).otherwise(F.lit("DEFINITIONS")).alias("found_in"))

@@ -53,18 +53,27 @@ def apply_catalog_changes(catalog: DataFrame, change_set: DataFrame) -> tuple[Da
     return changes.apply_changes(catalog, ch, KEYS, ["catalog_desc"], version_col="objversion")
 
 
-def dirty_text_summary(catalog: DataFrame, change_set: DataFrame) -> DataFrame:
+def dry_run_outcomes(catalog: DataFrame, change_set: DataFrame) -> DataFrame:
+    """What applying the changes to ``catalog`` would do, with nothing written.
+
+    MISSING: no such row any more; CONFLICT: the row has changed since; else
+    UPDATED. These are the outcomes that ``apply_catalog_changes`` reports.
+    """
+    _, outcomes = apply_catalog_changes(catalog, change_set)
+    outcome = F.when(F.col("status") == "APPLIED", F.lit("UPDATED")).otherwise(F.col("status"))
+    return change_set.select(*KEYS, "objid").join(outcomes, list(KEYS)).select(*KEYS, "objid", outcome.alias("outcome"))
+
+
+def dirty_text_summary(catalog: DataFrame) -> DataFrame:
     """Per site: rows, selected rows, rows by kind of hidden character and
     rows the cleaning changes. Row-local flags, then one aggregation."""
     desc = F.col("catalog_desc")
-    changed_keys = (change_set.where(~F.equal_null(F.col("old_desc"), F.col("new_desc")))
-                    .select(*KEYS, F.lit(True).alias("_changed")))
-    flagged = catalog.join(changed_keys, list(KEYS), "left")
-    return flagged.groupBy("contract").agg(
+    changed = text.is_dirty(desc) & ~F.equal_null(desc, text.clean_text(desc))
+    return catalog.groupBy("contract").agg(
         F.count(F.lit(1)).alias("parts"),
         F.count_if(text.is_dirty(desc)).alias("selected"),
         F.count_if(desc.isNotNull() & text.has_edge_whitespace(desc)).alias("edge_ws"),
         F.count_if(desc.isNotNull() & text.has_any(desc, text.CONTROL)).alias("ctrl"),
         F.count_if(desc.isNotNull() & text.has_any(desc, text.NO_BREAK)).alias("nbsp"),
         F.count_if(desc.isNotNull() & text.has_any(desc, text.ZERO_WIDTH)).alias("zero_width"),
-        F.count_if(F.coalesce(F.col("_changed"), F.lit(False))).alias("changed"))
+        F.count_if(changed).alias("changed"))

@@ -168,3 +168,54 @@ def fx_run_summary(docs: DataFrame, rejected: DataFrame, entries: DataFrame, his
                       F.coalesce("entries", F.lit(0)).alias("entries"),
                       F.coalesce("currencies", F.lit(0)).alias("currencies"),
                       "latest_valid_from")
+
+
+def fx_daily_rates(history: DataFrame) -> DataFrame:
+    """A rate for every calendar day from a currency's first to its table's latest.
+
+    Each published rate fills the days until the currency's next one, so no rate
+    comes from a later day. Rates of 0 hold no quote and are passed over. A window
+    holds one currency's published days, which the calendar bounds.
+    """
+    quoted = history.where(F.col("currency_rate") != 0)
+    latest = quoted.groupBy("rate_table").agg(F.max("valid_from").alias("_latest"))
+    own = Window.partitionBy("rate_table", "currency_code").orderBy("valid_from")
+    # one row per rate table
+    spans = quoted.withColumn("_next", F.lead("valid_from").over(own)).join(F.broadcast(latest), "rate_table")
+    last = F.coalesce(F.date_sub("_next", 1), F.col("_latest"))
+    return spans.select("rate_table", "currency_code", F.explode(F.sequence("valid_from", last)).alias("day"),
+                        F.col("valid_from").alias("rate_date"), "currency_rate", "conv_factor")
+
+
+def rates_before(invoices: DataFrame, history: DataFrame, tables: Sequence[str] = ("A", "B")) -> DataFrame:
+    """``invoices`` (currency, invoice_date, ...) with the last rate published
+    before the invoice date, however old, as ``rate_date`` and ``currency_rate``.
+
+    Of tables with a rate of the same day the first of ``tables`` counts. Every
+    rate is laid out over the days for which it is the last, so the search is an
+    equi-join on currency and day. After the newest rate nothing changes any more:
+    later invoices take the day behind it.
+    """
+    rank = F.array_position(F.array(*[F.lit(t) for t in tables]), F.col("rate_table"))
+    quoted = history.where(F.col("rate_table").isin(*tables) & (F.col("currency_rate") > 0))
+    daily = quoted.groupBy(F.col("currency_code").alias("currency"), F.col("valid_from").alias("rate_date")).agg(
+        F.min_by("currency_rate", rank).alias("currency_rate"))
+    newest = daily.agg(F.max("rate_date")).head()[0]
+    end = F.date_add(F.lit(newest).cast("date"), 1)
+    own = Window.partitionBy("currency").orderBy("rate_date")
+    laid_out = daily.withColumn("_next", F.coalesce(F.lead("rate_date").over(own), end)).select(
+        "currency", F.explode(F.sequence(F.date_add("rate_date", 1), F.col("_next"))).alias("_day"), "rate_date", "currency_rate")
+    keyed = invoices.withColumn("_day", F.when(F.col("invoice_date") > end, end).otherwise(F.col("invoice_date")))
+    return keyed.join(laid_out, ["currency", "_day"], "left").drop("_day")
+
+
+def invoice_rate_audit(invoices: DataFrame, history: DataFrame) -> DataFrame:
+    """What each foreign-currency invoice should have been booked at.
+
+    ``invoices`` has invoice_id, currency, invoice_date, amount and
+    booked_amount in the smallest units. ``difference`` is booked less expected.
+    """
+    expected = F.round(F.col("amount").cast("decimal(18,0)") * F.col("currency_rate"), 0).cast("long")
+    return rates_before(invoices, history).withColumn("expected_dom_amount", expected).select(
+        "invoice_id", "currency", "rate_date", "currency_rate", "expected_dom_amount",
+        (F.col("booked_amount") - F.col("expected_dom_amount")).alias("difference"))

@@ -70,9 +70,10 @@ def documents_by_tag(archive: DataFrame, params: DataFrame, tags: DataFrame) ->
     content is not empty; base64 text is decoded. No document, no row."""
     content = F.coalesce(F.col("pdf"), F.try_to_binary(F.col("pdf_base64"), F.lit("base64")))
     docs = archive.select("result_key", content.alias("pdf")).where(F.length("pdf") > 0)
-    return (_tagged(params, tags).join(docs, "result_key")
-            .groupBy("run_tag").agg(F.min("result_key").alias("result_key"),
-                                    F.min_by("pdf", "result_key").alias("pdf")))
+    # the key is chosen first, so that only documents that are sent are moved
+    chosen = (_tagged(params, tags).join(docs.select("result_key"), "result_key")
+              .groupBy("run_tag").agg(F.min("result_key").alias("result_key")))
+    return chosen.join(docs, "result_key").select("run_tag", "result_key", "pdf")
 
 
 def print_jobs_by_tag(contents: DataFrame, params: DataFrame, tags: DataFrame) -> DataFrame:
@@ -127,3 +128,29 @@ def approval_requests(pending: DataFrame) -> DataFrame:
                               F.col("objid"), F.col("gross_dom_amount").cast("string").alias("amount"),
                               F.col("invoice_recipient").alias("issuer")))
     return pending.select("company", "invoice_id", "objid", body.alias("request_body"))
+
+
+def order_dispatch_report(orders: DataFrame, contacts: DataFrame, archive: DataFrame, allowed_states: Sequence[str],
+                          comm_name: str) -> DataFrame:
+    """Whether the mail of each order can go out: STATE_NOT_ALLOWED, NO_DOCUMENT,
+    DEFAULT_ADDRESS (the supplier has none of its own) or READY.
+
+    ``documents`` counts the archived documents of the order's print run whose
+    content is base64 text of at least one byte, ``recipients`` the supplier's
+    distinct addresses, ignoring case. Contents are tested where they are read.
+    """
+    content = F.regexp_replace("pdf", r"\s+", "")
+    usable = content.rlike(r"^[A-Za-z0-9+/]{2,}={0,2}\z") & (F.length(content) % 4 == 0)
+    documents = archive.where((F.col("run_id") != "") & usable).groupBy(F.col("run_id").alias("run_tag")) \
+                       .agg(F.count(F.lit(1)).alias("documents"))
+    own = contacts.where((F.col("party_type_db") == "SUPPLIER") & (F.col("name") == comm_name) & (F.trim("identity") != ""))
+    recipients = (own.select(F.col("identity").alias("vendor_no"), F.explode(F.split("value", r"[;,\x20\t\r\n]+")).alias("address"))
+                  .where(F.col("address").contains("@")).groupBy("vendor_no")
+                  .agg(F.count_distinct(F.lower("address")).alias("recipients")))
+    found = orders.join(documents, "run_tag", "left").join(recipients, "vendor_no", "left").select(
+        "order_no", "objstate", F.coalesce("documents", F.lit(0)).alias("documents"),
+        F.coalesce("recipients", F.lit(0)).alias("recipients"))
+    outcome = (F.when(~F.coalesce(F.col("objstate").isin(*allowed_states), F.lit(False)), F.lit("STATE_NOT_ALLOWED"))
+               .when(F.col("documents") == 0, F.lit("NO_DOCUMENT"))
+               .when(F.col("recipients") == 0, F.lit("DEFAULT_ADDRESS")).otherwise(F.lit("READY")))
+    return found.select("order_no", outcome.alias("outcome"), "documents", "recipients")

@@ -169,6 +169,35 @@ def sync_results(split: DataFrame, cache: DataFrame, enriched: DataFrame) -> Dat
     return fresh.unionByName(due)
 
 
+def newest_answers(cache: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Each NIP's registry answer: the latest of its cache entries and its new
+    lookup, whatever its age. Among equals the new lookup wins, then FOUND,
+    NOT_FOUND, ERROR, then the larger REGON and KRS."""
+    columns = ["nip", "status", "regon", "krs", "checked_at"]
+    both = cache.select(*columns, F.lit(0).alias("_new")).unionByName(enriched.select(*columns, F.lit(1).alias("_new")))
+    order = F.struct("checked_at", "_new", (-_status_rank(F.col("status"))).alias("_rank"), "regon", "krs")
+    return both.groupBy("nip").agg(F.max_by(F.struct("status", "regon", "krs"), order).alias("a")).select("nip", "a.*")
+
+
+def registry_conflicts(identities: DataFrame, properties: DataFrame, party_nips: DataFrame,
+                       answers: DataFrame) -> DataFrame:
+    """Recorded REGON and KRS numbers that differ from the registry's.
+
+    Numbers compare as trimmed text. Blank ones, and identities without a NIP or
+    an answer that was found, are not judged.
+    """
+    keys = ["company", "identity", "party_type_db"]
+    recorded = (properties.where(F.col("code").isin(*CODES) & ~_blank(F.col("value"))).groupBy(*keys, "code")
+                .agg(F.trim(F.max("value")).alias("recorded_value")))
+    found = answers.where(F.col("status") == "FOUND").select("nip", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("code"), F.trim(F.col(c.lower())).alias("value")) for c in CODES])).alias("a")).select(
+        "nip", "a.code", F.col("a.value").alias("registry_value")).where(F.col("registry_value") != "")
+    known = identities.select(*keys).distinct().join(party_nips.where(F.col("nip").isNotNull()), ["party_type_db", "identity"])
+    return (known.join(recorded, keys).join(found, ["nip", "code"])
+            .where(F.col("recorded_value") != F.col("registry_value"))
+            .select(*keys, "code", "nip", "recorded_value", "registry_value"))
+
+
 def registry_backfill(gaps: DataFrame, results: DataFrame) -> DataFrame:
     """One insert per gap identity and code where the result is FOUND, the
     existing value is blank and the new value is not. A NIP shared by many

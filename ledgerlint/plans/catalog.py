@@ -40,5 +40,4 @@ def apply_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dirty_text_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    catalog = _catalog(spark, tables_dir)
-    return op.dirty_text_summary(catalog, op.clean_text(op.find_dirty_text(catalog)))
+    return op.dirty_text_summary(_catalog(spark, tables_dir))

@@ -29,6 +29,11 @@ def fx_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.fx_rate_history(op.read_fx_tables(_docs(spark, tables_dir)))
 
 
+def fx_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rate per currency and calendar day, the last published one carried on."""
+    return op.fx_daily_rates(fx_rate_history(spark, tables_dir))
+
+
 def fx_rate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.fx_rate_revisions(op.read_fx_tables(_docs(spark, tables_dir)))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlint.operators import registry as op
+from ledgerlint.session import materialize
 from ledgerlint.sources.store import write_snapshot
 from ledgerlint.sources.tables import read_table
 
@@ -26,6 +27,7 @@ class _Run:
         self.responses = read("registry_responses")
         nips = op.resolve_party_nips(read("customer_info", blank_as_null=True, columns=["customer_id", "association_no"]),
                                      read("supplier_info", blank_as_null=True, columns=["supplier_id", "association_no"]))
+        self.nips = nips
         self.gaps = op.registry_gaps(self.identities, self.properties, nips)
         self.worklist = op.registry_worklist(self.gaps)
         self.split = op.split_by_cache(self.worklist, self.cache, as_of, ttl_days)
@@ -39,11 +41,15 @@ class _Run:
     def enriched(self) -> DataFrame:
         return op.enrich_registry(self.searches(), op.first_usable_report(self.reports()))
 
-    def lookups(self) -> DataFrame:
-        return op.new_lookups(self.split, self.enriched())
+    def lookups(self, enriched: DataFrame | None = None) -> DataFrame:
+        return op.new_lookups(self.split, self.enriched() if enriched is None else enriched)
 
-    def inserts(self) -> DataFrame:
-        return op.registry_backfill(self.gaps, op.sync_results(self.split, self.cache, self.enriched()))
+    def inserts(self, enriched: DataFrame | None = None) -> DataFrame:
+        enriched = self.enriched() if enriched is None else enriched
+        return op.registry_backfill(self.gaps, op.sync_results(self.split, self.cache, enriched))
+
+    def answers(self) -> DataFrame:
+        return op.newest_answers(self.cache, self.enriched())
 
 
 def registry_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +96,15 @@ def registry_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, tables_dir)
-    return op.registry_sync_summary(run.worklist, run.split, run.lookups(), run.inserts())
+    # the replies are parsed once for both counts
+    enriched = materialize(run.enriched())
+    return op.registry_sync_summary(run.worklist, run.split, run.lookups(enriched), run.inserts(enriched))
+
+
+def registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded company numbers that the registry states differently."""
+    run = _Run(spark, tables_dir)
+    return op.registry_conflicts(run.identities, run.properties, run.nips, run.answers())
 
 
 def registry_insert_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

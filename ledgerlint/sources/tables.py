@@ -46,6 +46,15 @@ SCHEMAS: dict[str, T.StructType] = {
                                 ("body", S)),
     "sales_part": _schema(("contract", S), ("catalog_no", S), ("catalog_desc", S), ("objid", S),
                           ("objversion", S)),
+    "purchase_order": _schema(("order_no", S), ("objstate", S), ("language_code", S), ("vendor_no", S),
+                              ("run_tag", S)),
+    "comm_method": _schema(("comm_id", L), ("party_type_db", S), ("identity", S), ("name", S), ("value", S)),
+    "pdf_archive": _schema(("result_key", L), ("pdf", S), ("run_id", S), ("order_no", S), ("layout", S),
+                           ("print_job_id", L)),
+    "custom_definitions": _schema(
+        ("definition_id", L), ("source", S), ("lu", S), ("lu_type", S), ("attribute_name", S), ("package_name", S),
+        ("window", S), ("menu_id", L), ("event_lu_name", S), ("event_id", S), ("event_type_db", S),
+        ("category_description", S), ("quick_report_id", L), ("type", S), ("application_object", S), ("name", S)),
 }
 
 # Tables that may deliver a record twice, with the key of such copies.

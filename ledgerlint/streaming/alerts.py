@@ -1,7 +1,7 @@
 """Streaming sensor alerts: debounce and latch per device, with restartable state.
 
 Plan: read sensor replies as a stream with a declared schema and drop repeated
-deliveries of a reading_id (state store). Each micro-batch is then handled as a
+deliveries of a reading_id (a state store on disk). Each micro-batch is then handled as a
 table in ``foreachBatch``: match rules with a join, set late readings apart and
 replay the alert rule with the chunked windows of ``operators.sensors``. No task
 is given all readings of a device, so a batch may be a whole backlog. The replay
@@ -19,6 +19,9 @@ written).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +30,9 @@ from ledgerlint.operators import sensors as ops
 from ledgerlint.session import materialize, session_time_zone
 from ledgerlint.sources.tables import SCHEMAS
 
+# Memory of an executor for the ids of seen readings, whatever their number.
+STATE_MEMORY_MB = 256
+
 REACHED_SCHEMA = T.StructType([
     T.StructField("fleet", T.StringType()), T.StructField("state_key", T.StringType()),
     T.StructField("last_value", T.StringType()), T.StructField("retry_qty", T.IntegerType()),
@@ -87,6 +93,24 @@ def starting_state(start: DataFrame, reached: DataFrame) -> DataFrame:
                                         for c in state])
 
 
+@contextmanager
+def _ids_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Settings of a stream that keeps its seen ids in RocksDB: they lie on disk,
+    and the memory for them is the same after any number of batches."""
+    store = "spark.sql.streaming.stateStore"
+    settings = {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                f"{store}.rocksdb.boundedMemoryUsage": "true", f"{store}.rocksdb.maxMemoryUsageMB": str(STATE_MEMORY_MB),
+                f"{store}.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _sink(spark: SparkSession, out_dir: str, checkpoint: str, rules: DataFrame, settings: DataFrame, start: DataFrame):
     tz = session_time_zone(spark)
 
@@ -136,9 +160,10 @@ def run_alert_stream(spark: SparkSession, source: str, files: DataFrame, out_dir
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         reader, source = reader.option("pathGlobFilter", path.getName()), path.getParent().toString()
     replies = reader.parquet(source).dropDuplicates(["reading_id"])
-    query = (replies.writeStream.foreachBatch(_sink(spark, out_dir, checkpoint, rules, settings, start))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    with _ids_on_disk(spark):
+        query = (replies.writeStream.foreachBatch(_sink(spark, out_dir, checkpoint, rules, settings, start))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def final_state(spark: SparkSession, out_dir: str, start: DataFrame, saved: DataFrame) -> DataFrame:

@@ -29,7 +29,10 @@ def test_report_vectors():
     doc = ("<root><praw_nazwa> </praw_nazwa><Nazwa>X</Nazwa><praw_krs>9</praw_krs>"
            "<praw_numerWRejestrzeEwidencji>0000318709</praw_numerWRejestrzeEwidencji>"
            "<praw_rodzajRejestruEwidencji_Nazwa>rejestr przedsiębiorców</praw_rodzajRejestruEwidencji_Nazwa></root>")
-    assert parse_report(doc) == (True, "X", "0000318709")
+    # the first name field counts, even when it is blank
+    assert parse_report(doc) == (True, None, "0000318709")
+    assert parse_report(doc.replace("<praw_nazwa> </praw_nazwa>", "")) == (True, "X", "0000318709")
+    assert parse_report("<r><head/><DANE><NAZWA> A </NAZWA><Krs>7</Krs></DANE></r>") == (True, "A", "7")
     assert parse_report("<error><msg>none</msg></error>") == (True, None, None)
     assert parse_report("<a>")[0] is False
 
