@@ -1,7 +1,7 @@
 """WARC archives: write pages as sorted, sharded, gzipped records and read them back.
 
-A shard is a fixed range of page ids, sorted by id, so the same pages give the
-same files whatever the cluster looks like. A shard rolls over to a further file
+The sorted page ids are cut into shards of equally many pages, so the same pages
+give the same files whatever the cluster looks like. A shard rolls over to a further file
 when its compressed size passes a limit. Each file is written under a temporary
 name and renamed when it is complete; a manifest, written by Spark's own commit,
 lists the files that count. A task that runs twice replaces its files by equal ones.
@@ -19,18 +19,31 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlint.llm.text import column_ref
-from ledgerlint.session import fresh_path
+from ledgerlint.session import fresh_path, materialize
 
-#: Page ids per shard, and compressed bytes after which a shard's file rolls.
-SHARD_IDS = 2000
+#: Pages per shard, and compressed bytes after which a shard's file rolls.
+SHARD_PAGES = 2000
 FILE_BYTES = 64 << 20
 
+#: Shards of pages with an id, at most; beyond that they hold more pages each. The
+#: driver and every executor know the first id of each.
+MOST_SHARDS = 1 << 20
+
+#: Tasks that share out the files when archives are read.
+MOST_READERS = 10_000
+
+#: Number of the first shard of pages without an id.
+_NAMELESS = 1 << 40
+
 _GZIP_LEVEL = 3
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "file string, shard long, records long, bytes long"
@@ -119,12 +132,31 @@ class _ArchiveFile:
                                            "records": [self.records], "bytes": [self.size]})
 
 
+def shard_edges(ids: DataFrame, shard_pages: int) -> np.ndarray:
+    """First id of every shard but the first, for the sorted ``id`` of all pages.
+
+    The ids are sorted in ranges; where those are cut has no influence on the
+    rank of an id, nor on the edges.
+    """
+    sorted_ids = materialize(ids.repartitionByRange("id").withColumn("part", F.spark_partition_id()))
+    sizes = {r.part: r["count"] for r in sorted_ids.groupBy("part").count().collect()}
+    if not sizes:
+        return np.zeros(0, np.int64)
+    shard_pages = max(shard_pages, -(-sum(sizes.values()) // MOST_SHARDS))
+    parts = sorted(sizes)
+    before = dict(zip(parts, np.cumsum([0, *[sizes[p] for p in parts[:-1]]]).tolist()))
+    first = F.element_at(F.create_map(*[F.lit(v) for pair in before.items() for v in pair]), F.col("part"))
+    rank = first + F.row_number().over(Window.partitionBy("part").orderBy("id")) - 1
+    edges = sorted_ids.withColumn("rank", rank).where((F.col("rank") > 0) & (F.col("rank") % shard_pages == 0))
+    return np.unique(np.array([r.id for r in edges.select("id").collect()], np.int64))
+
+
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url: str = "url",
-                   payload: str = "html", shard_ids: int = SHARD_IDS, file_bytes: int = FILE_BYTES) -> DataFrame:
+                   payload: str = "html", shard_pages: int = SHARD_PAGES, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write ``pages`` to archives in the new ``folder``; returns the manifest.
 
-    A null payload is an empty one. Rows without an id form the last shard and
-    are always responses; they are never referred to. Of rows that repeat both
+    A null payload is an empty one. Rows without an id form the last shards, dealt
+    by their payloads, and are always responses; they are never referred to. Of rows that repeat both
     the id and the payload of a response, one is the response.
     """
     rows = pages.select(
@@ -136,12 +168,21 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     holders = digests.groupBy("digest").agg(F.max("id").alias("holder"), F.count("*").alias("n")).where("n > 1")
     repeats = digests.join(holders, "digest").select("id", "holder", "digest").distinct()
 
+    edges = pages.sparkSession.sparkContext.broadcast(shard_edges(rows.select("id").where("id is not null"), shard_pages))
+
+    @F.pandas_udf(T.LongType())
+    def shard_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges.value, ids.fillna(0).to_numpy(np.int64), side="right"))
+
+    without_id = rows.where("id is null").count()
+    nameless = F.lit(_NAMELESS) + F.pmod(F.xxhash64("digest", "url"), F.lit(without_id // shard_pages + 1))
+
     # these notes travel to the shards together with the pages, so page bodies are shuffled once
     nothing = F.lit(None)
     mixed = (repeats.select("id", nothing.cast("string").alias("url"), nothing.cast("binary").alias("payload"),
                             "holder", "digest")
              .unionByName(rows.select("*", nothing.cast("long").alias("holder"), F.sha1("payload").alias("digest")))
-             .withColumn("shard", F.coalesce(F.floor(F.col("id") / shard_ids), F.lit(1 << 40)).cast("long")))
+             .withColumn("shard", F.when(F.col("id").isNull(), nameless).otherwise(shard_of("id"))))
     ordered = mixed.repartition("shard").sortWithinPartitions(
         "shard", "id", "digest", F.col("holder").isNull(), "url")
 
@@ -193,7 +234,9 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                             found = []
                 yield _as_batch(found)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, _RECORDS)
+    # with a stated number of partitions Spark does not merge them, however short the list is
+    readers = min(max(manifest.count(), 1), MOST_READERS)
+    return manifest.select("file").repartitionByRange(readers, "file").mapInArrow(read, _RECORDS)
 
 
 def _describe(headers: dict[str, str], block: bytes) -> tuple:
