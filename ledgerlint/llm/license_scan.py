@@ -4,14 +4,18 @@ Every pair of neighbouring words of every document is joined by its hash to the
 places where license templates have the same pair; a second hash confirms it. A notice that stands in the text
 gives matches on one diagonal (place in the text minus place in the template);
 words put in or left out shift it a little, so neighbouring diagonals are merged.
-A template counts as found when enough of its word pairs are confirmed.
+Where enough of a template's word pairs are found that way, its span is verified:
+they have to stand in the order of the template, within little more than its length.
 
 Short phrases that name a license are templates too; they have to be complete.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,6 +52,9 @@ SLACK = 3
 #: Share of a notice's word pairs that have to be found.
 MIN_SHARE = 0.85
 
+#: Halves of its own length that a notice may take in a text.
+HALVES = 3
+
 _PAIRS = T.StructType([
     T.StructField("n_words", T.LongType()),
     T.StructField("pairs", T.ArrayType(T.StructType([T.StructField("hash", T.LongType()),
@@ -83,6 +90,36 @@ def template_places(spark: SparkSession, phrases: list[tuple], notices: list[tup
     return F.broadcast(places) if len(rows) <= MAX_BROADCAST_PLACES else places
 
 
+@F.pandas_udf(T.IntegerType())
+def in_order(matches: pd.Series) -> pd.Series:
+    """Most matches (place in the template, place in the text) that rise in both."""
+    def longest(pairs) -> int:
+        ends: list[int] = []
+        for _, at in sorted((p["place"], -p["at"]) for p in pairs):
+            k = bisect_left(ends, -at)
+            ends[k:k + 1] = [-at]
+        return len(ends)
+    return matches.map(longest).astype("int32")
+
+
+def verified_notices(votes: DataFrame, min_share: float) -> DataFrame:
+    """(key, label, share): notices whose word pairs stand in order.
+
+    ``votes`` are the merged diagonals of possible notices. The text is looked at
+    in overlapping windows, one of which holds all of a notice that takes up to
+    ``HALVES`` halves of its length. A window has no more matches than its own
+    length allows, however long the text is.
+    """
+    half = F.ceil(F.col("runs") / 2)
+    matches = votes.select("key", "template", "label", "runs", "diagonal", F.explode("found").alias("place")) \
+                   .withColumn("at", F.col("diagonal") + F.col("place"))
+    windows = F.sequence(F.floor(F.col("at") / half) - HALVES, F.floor(F.col("at") / half))
+    found = (matches.withColumn("window", F.explode(windows)).groupBy("key", "template", "label", "runs", "window")
+             .agg(F.collect_set(F.struct("place", "at")).alias("matches"))
+             .where(F.size("matches") >= F.col("runs") * min_share))
+    return found.select("key", "label", (in_order("matches") / F.col("runs")).alias("share")).where(F.col("share") >= min_share)
+
+
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text", phrases: list[tuple] | None = None,
                   notices: list[tuple] | None = None, min_share: float = MIN_SHARE) -> DataFrame:
     """License labels and places of phrases for each document.
@@ -114,10 +151,14 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
 
     order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > SLACK).cast("int"), F.lit(0))
-    merged = (votes.where("not exact").withColumn("apart", apart).withColumn("notice", F.sum("apart").over(order))
-              .groupBy("key", "template", "label", "runs", "notice")
-              .agg((F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.col("runs")).alias("share")))
-    more = (merged.where(F.col("share") >= min_share).groupBy("key")
+    merged = votes.where("not exact").withColumn("apart", apart).withColumn("notice", F.sum("apart").over(order))
+    whole_notice = Window.partitionBy("key", "template", "notice")
+    # places of the template that the merged diagonals have, at most as many as it has pairs
+    places_found = F.size(F.collect_set("place").over(whole_notice))
+    likely = (merged.withColumn("place", F.explode("found")).withColumn("n", places_found)
+              .where(F.col("n") >= F.col("runs") * min_share)
+              .groupBy("key", "template", "label", "runs", "diagonal").agg(F.collect_set("place").alias("found")))
+    more = (verified_notices(likely, min_share).groupBy("key")
             .agg(F.max("share").alias("share"), F.collect_set("label").alias("more_names")))
 
     none = F.array().cast("array<string>")
