@@ -143,6 +143,19 @@ def test_archives_round_trip(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_shards_hold_equally_many_pages(spark):
+    # sparse ids, a far outlier and pages without an id
+    ids = [k * 1_000_003 for k in range(200)] + list(range(7, 100)) + [1 << 60] + [None] * 90
+    pages = spark.createDataFrame([(i, f"http://{k}/", f"page {k}") for k, i in enumerate(ids)], "page_id long, url string, html string")
+    for parts in (1, 5):
+        folder = tempfile.mkdtemp(prefix="warc-") + "/out"
+        manifest = warc.write_archives(pages.repartition(parts), folder, shard_pages=50)
+        records = [r.records for r in manifest.orderBy("file").collect()]
+        assert records[:6] == [50, 50, 50, 50, 50, 44] and sum(records[6:]) == 90 and len(records) == 8
+    found = warc.read_archives(manifest, folder)
+    assert found.count() == len(ids) and found.rdd.getNumPartitions() == 8
+
+
 def test_archives_of_no_pages(spark):
     folder = tempfile.mkdtemp(prefix="warc-") + "/out"
     manifest = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
@@ -185,6 +198,13 @@ def test_licenses(spark, odd_docs, no_docs):
     assert got[2].base_labels == "gpl" and got[4].n_words == 0 and got[6].n_base == 3
     assert got[3].base_labels == "" and got[3].labels == "mit" and 0.85 <= got[3].score < 1
     assert got[5].labels == "cc-by-nc"
+    # the notice's word pairs in reverse order, and spread over a long text
+    words = license_scan.NOTICES[0][1].split()
+    pairs = [" ".join(words[k:k + 2]) for k in range(len(words) - 1)]
+    filler = " ".join(f"w{k}" for k in range(3))
+    odd = [" ".join(reversed(pairs)), f" {filler} ".join(pairs), "so " * 30 + " ".join(words) + " so" * 30]
+    made = docs.sparkSession.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(made).collect()} == {0: "", 1: "", 2: "mit"}
     assert license_scan.scan_licenses(odd_docs).count() == odd_docs.count()
     assert license_scan.scan_licenses(no_docs).count() == 0
 
@@ -212,10 +232,25 @@ def test_benchmark_passages_match_brute_force(spark, part_bytes):
                         hit.update(range(b, b + m))
                         names.add(name)
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names))
-        assert sum(s.n_words for s in row.spans) == len(hit)
+        covered = set()
+        for m in row.matches:
+            own = WORD.findall(lower(items[m.item]))[m.item_word:m.item_word + m.n_words]
+            assert own == words[m.first_word:m.first_word + m.n_words] and len(own) == m.n_words
+            covered.update(range(m.first_word, m.first_word + m.n_words))
+        assert covered == hit
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 90])
+def test_touching_passages_are_separate_matches(spark, part_bytes):
+    a, b = (" ".join(f"{c}{k}" for k in range(20)) for c in "ab")
+    tests = spark.createDataFrame([("a", a), ("b", b), ("so", "so " * 40)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"x {a} {b} y {a[9:]}"), (2, "so " * 5000)], "doc_id long, text string")
+    found = {r.row.doc_id: r for r in decontamination.find_test_passages(docs, tests, ["doc_id"], part_bytes=part_bytes).collect()}
+    assert [tuple(m) for m in found[1].matches] == [("a", 1, 20, 0), ("b", 21, 20, 0), ("a", 42, 17, 3)]
+    assert found[2].n_hit == 5000 and len(found[2].matches) < 1000
+
+
 def test_contaminated_documents_are_dropped(spark, odd_docs, no_docs):
     tests = spark.createDataFrame([("1", "delta epsilon zeta")], "item_id string, text string")
     kept = decontamination.drop_contaminated(odd_docs, tests)
