@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlint.llm.text import ASCII_LOWER, kept, map_documents
+from ledgerlint.llm.text import ASCII_LOWER, column_ref, kept, map_documents
 from ledgerlint.session import materialize
 
 SHINGLE_WORDS = 3
@@ -144,9 +144,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group, with its columns.
 
-    Rows that repeat the surviving id stay one row each; rows without an id
-    stay too, since no other can stand for them by name.
+    Documents are told apart by id and text: of two texts under one id only the
+    one that has a near-duplicate goes, and documents without an id come last in
+    their group. Rows that repeat both stay one row each.
     """
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    id_, text = column_ref("doc_id"), column_ref("text").cast("string")
+    key = F.struct(id_.isNull().alias("nameless"), F.coalesce(id_, F.lit(0)).alias("id"), F.xxhash64(text).alias("text"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), text.alias("text")), "key")
+    dropped = groups.where("key <> component_id").select("key").distinct()
+    return docs.join(dropped, key == dropped["key"], "left_anti").select(*[column_ref(c) for c in docs.columns])

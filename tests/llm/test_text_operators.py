@@ -299,6 +299,12 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert rows_of(kept, "doc_id") == [(1,), (3,), (6,), (7,), (7,), (None,)]
     assert near_duplicates.keep_one_of_each_group(no_docs).count() == 0
 
+    # one id with a copy and a text of its own, and copies without an id
+    prose = ["one two three four five six", "seven eight nine ten eleven twelve"]
+    rows = [(1, prose[0]), (2, prose[0]), (2, prose[1]), (None, prose[0]), (None, prose[1] + " more words follow here")]
+    kept = near_duplicates.keep_one_of_each_group(no_docs.sparkSession.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(kept, "doc_id", "text") == sorted([rows[0], rows[2], rows[4]], key=str)
+
 
 # models -------------------------------------------------------------------
 
