@@ -52,9 +52,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "pdf_archive": _schema(("result_key", L), ("pdf", S), ("run_id", S), ("order_no", S), ("layout", S),
                            ("print_job_id", L)),
     "custom_definitions": _schema(
-        ("definition_id", L), ("source", S), ("lu", S), ("lu_type", S), ("attribute_name", S), ("package_name", S),
-        ("window", S), ("menu_id", L), ("event_lu_name", S), ("event_id", S), ("event_type_db", S),
-        ("category_description", S), ("quick_report_id", L), ("type", S), ("application_object", S), ("name", S)),
+        ("definition_id", L), ("source", S), ("lu", S), ("lu_type", S), ("attribute_name", S), ("prompt", S),
+        ("used_db", S), ("published_db", S), ("note", S), ("po_id", S), ("package_name", S), ("rowkey", S),
+        ("client_value", S), ("seq_no", L), ("menu_id", L), ("window", S), ("language_code", S), ("title", S),
+        ("event_lu_name", S), ("event_id", S), ("event_enable", S), ("event_description", S), ("event_type_db", S),
+        ("event_action_type", S), ("action_enable", S), ("description", S), ("quick_report_id", L),
+        ("category_description", S), ("comments", S), ("objkey", S), ("name", S), ("info", S),
+        ("application_object", S), ("type", S), ("approved", S), ("published", S)),
 }
 
 # Tables that may deliver a record twice, with the key of such copies.
