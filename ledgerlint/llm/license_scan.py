@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerlint.llm.text import (ASCII_LOWER, LETTER_OR_DIGIT, Words, buffer_of, column_ref, hash_spans, kept,
                                  map_documents, mix, padded)
+from ledgerlint.session import materialize
 
 #: (label, phrase): names of licenses that have to stand word for word.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
@@ -143,6 +144,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
              .groupBy("key", "template", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal"))
              # bounded by the template's length, however often a text repeats
              .agg(F.collect_set("place").alias("found")))
+    # few words match any template; kept, so that phrases and notices need one pass over the texts
+    votes = materialize(votes)
 
     whole = votes.where(F.col("exact") & (F.size("found") == F.col("runs")))
     base = whole.groupBy("key").agg(F.count("*").alias("n_base"), F.min("diagonal").cast("long").alias("first_word"),
