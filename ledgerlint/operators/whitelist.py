@@ -131,33 +131,40 @@ def _keyed(code: Column, shape: Column) -> Column:
                                    lambda c, s: F.when(s == "D", c).otherwise(F.lit("_"))), "")
 
 
+def first_places(masks: DataFrame) -> DataFrame:
+    """Each mask of a day once, at its first place: enough to tell whether an account is listed."""
+    return masks.groupBy("snapshot_date", "mask").agg(F.min("mask_pos").alias("mask_pos"))
+
+
 def whitelist_mask_hits(lines: DataFrame, days: DataFrame, index: DataFrame, masks: DataFrame,
                         direct: DataFrame | None = None) -> DataFrame:
     """Direct misses expanded over the day's applicable masks; listed ones kept.
 
     A mask applies when each digit it has at account positions 3-10 equals
     the account's digit there. 'Y' copies the account digit, 'X' and digits
-    stay. Each distinct masked input is hashed once.
+    stay. Each distinct masked input is hashed once. The documents of a day repeat
+    their masks: a mask is tried once, and a hit then counts at all its places.
     """
     direct = whitelist_direct_hits(lines, days, index) if direct is None else direct
     misses = _candidates(lines, days).join(direct.select("snapshot_date", "nip", "account"),
                                            ["snapshot_date", "nip", "account"], "left_anti")
     bank = F.substring("mask", BANK_FROM, BANK_TO - BANK_FROM + 1)
-    m = masks.select("snapshot_date", "mask_pos", "mask", _shape(bank).alias("shape")) \
+    m = masks.select("snapshot_date", "mask").distinct().withColumn("shape", _shape(bank)) \
              .withColumn("key", _keyed(F.substring("mask", BANK_FROM, BANK_TO - BANK_FROM + 1), F.col("shape")))
     # Each day has at most 2^8 shapes, so this expands a candidate by a bounded factor.
     shapes = m.select("snapshot_date", "shape").distinct()
     keyed = misses.join(shapes, "snapshot_date") \
                   .withColumn("key", _keyed(F.substring("account", BANK_FROM, BANK_TO - BANK_FROM + 1), F.col("shape")))
     pairs = keyed.join(m, ["snapshot_date", "shape", "key"]).select(
-        "snapshot_date", "nip", "account", "rounds", "mask_pos", "mask",
+        "snapshot_date", "nip", "account", "rounds", "mask",
         F.array_join(F.zip_with(F.split("mask", ""), F.split("account", ""),
                                 lambda mc, ac: F.when(mc == "Y", ac).otherwise(mc)), "").alias("masked_account"))
     inputs = pairs.select("snapshot_date", "nip", "masked_account", "rounds").distinct()
     hashed = inputs.withColumn("hash", iterated_sha512(
         F.concat(_yyyymmdd(F.col("snapshot_date")), F.col("nip"), F.col("masked_account")), F.col("rounds")))
     listed = hashed.join(index, ["snapshot_date", "hash"], "left_semi").drop("rounds")
-    return pairs.join(listed, ["snapshot_date", "nip", "masked_account"]).select(
+    hits = pairs.join(listed, ["snapshot_date", "nip", "masked_account"])
+    return hits.join(masks, ["snapshot_date", "mask"]).select(
         "snapshot_date", "nip", "account", "mask_pos", "mask", "masked_account", "hash")
 
 

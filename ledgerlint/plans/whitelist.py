@@ -43,12 +43,11 @@ class _Run:
     def direct(self) -> DataFrame:
         return op.whitelist_direct_hits(self.lines, self.days, self.index, self.hashed)
 
-    def masked(self) -> DataFrame:
-        return op.whitelist_mask_hits(self.lines, self.days, self.index, self.store.masks(),
-                                      direct=self.direct())
+    def masked(self, masks: DataFrame) -> DataFrame:
+        return op.whitelist_mask_hits(self.lines, self.days, self.index, masks, direct=self.direct())
 
     def verdicts(self) -> DataFrame:
-        return op.whitelist_verdicts(self.lines, self.days, self.direct(), self.masked())
+        return op.whitelist_verdicts(self.lines, self.days, self.direct(), self.masked(op.first_places(self.store.masks())))
 
 
 def read_whitelist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +68,8 @@ def whitelist_direct_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def whitelist_mask_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _Run(spark, tables_dir).masked()
+    run = _Run(spark, tables_dir)
+    return run.masked(run.store.masks())
 
 
 def whitelist_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,5 +108,5 @@ def supplier_account_timeline(spark: SparkSession, tables_dir: str) -> DataFrame
     lines = materialize(op.account_days(run.lines, days))
     hashed = materialize(op.hashed_candidates(lines, run.days))
     direct = op.whitelist_direct_hits(lines, run.days, run.index, hashed)
-    masked = op.whitelist_mask_hits(lines, run.days, run.index, run.store.masks(), direct=direct)
+    masked = op.whitelist_mask_hits(lines, run.days, run.index, op.first_places(run.store.masks()), direct=direct)
     return op.account_timeline(lines, direct, masked)

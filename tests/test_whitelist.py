@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import os
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.hashing import iterated_sha512
+from ledgerlint.operators import whitelist as op
 from ledgerlint.plans import whitelist as plans
 
 
@@ -129,3 +131,17 @@ def test_inputs_match_reference_sql(spark, request, which):
     assert_same(plans.payment_lines(spark, tables), tables, sql.reference_sql("payment_lines"))
     assert_same(plans.whitelist_index(spark, tables), tables, sql.reference_sql("whitelist_index"))
     assert_same(plans.read_whitelist(spark, tables), tables, sql.reference_sql("read_whitelist"))
+
+
+def test_repeated_masks_are_tried_once_and_hit_at_every_place(spark):
+    # account, tax number and digest are made up for this test
+    day, nip, account, mask = dt.date(2026, 9, 1), "1234563218", "61109010140000071219812874", "XX10901014YYYYXXXXXXXXXXXX"
+    lines = spark.createDataFrame([(day, nip, account, False)], "proposal_date date, nip string, account string, skipped boolean")
+    days = spark.createDataFrame([(day, 2)], "snapshot_date date, rounds int")
+    index = spark.createDataFrame([(day, h("20260901" + nip + "XX109010140000XXXXXXXXXXXX", 2))], "snapshot_date date, hash string")
+    masks = spark.createDataFrame([(day, k, mask if k % 2 else "XX" + "9" * 24) for k in range(1, 8)],
+                                  "snapshot_date date, mask_pos int, mask string")
+    once = op.first_places(masks)
+    assert sorted((r.mask_pos, r["mask"]) for r in once.collect()) == [(1, mask), (2, "XX" + "9" * 24)]
+    places = lambda m: sorted(r.mask_pos for r in op.whitelist_mask_hits(lines, days, index, m).collect())
+    assert places(masks) == [1, 3, 5, 7] and places(once) == [1]
