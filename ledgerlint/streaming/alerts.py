@@ -57,7 +57,7 @@ def step(state: tuple, value_text: str, abnormal: bool, n: int) -> tuple[tuple,
     return (value_text, retry, 1 if fired else is_open), fired
 
 
-def reject_late(readings: DataFrame, reached: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def reject_late(readings: DataFrame, reached: DataFrame, chunk_seconds: int = ops.CHUNK_SECONDS) -> DataFrame:
     """Parsed readings with the reason LATE where a usable reading of the device
     with a higher (polled_at, reading_id) landed before, in this batch or an earlier one.
 
@@ -100,7 +100,9 @@ def _ids_on_disk(spark: SparkSession) -> Iterator[None]:
     store = "spark.sql.streaming.stateStore"
     settings = {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
                 f"{store}.rocksdb.boundedMemoryUsage": "true", f"{store}.rocksdb.maxMemoryUsageMB": str(STATE_MEMORY_MB),
-                f"{store}.rocksdb.changelogCheckpointing.enabled": "true"}
+                f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+                # a count of the ids would cost one more lookup for each
+                f"{store}.rocksdb.trackTotalNumberOfRows": "false"}
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
