@@ -7,13 +7,17 @@ them has a short path and is odd. The path length below which a document is
 rejected is taken from labelled rows: the one that rejects most bad rows while
 at most ``max_good_rejected`` of the good ones go. Documents with too few words
 or too much repetition are rejected in any case.
+
+Every labelled row counts, however many there are. Half of the good rows are dealt
+out to the trees, each grown in a task of its own; all other rows set the threshold.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +28,11 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: Labelled rows that the forest and its threshold are fitted on, at most.
-SAMPLE_ROWS = 4000
 TREES = 100
+#: Rows that a tree is grown on, at least: where there are fewer for each, trees share rows.
 TREE_ROWS = 256
+#: Steps in which path lengths are counted for the threshold.
+LENGTH_STEP = 0.001
 MAX_GOOD_REJECTED = 0.002
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -109,52 +114,84 @@ def _path_bias(rows) -> np.ndarray:
     return np.where(rows > 1, 2 * (np.log(np.maximum(rows - 1, 1)) + 0.5772156649) - 2 * (rows - 1) / np.maximum(rows, 1), 0)
 
 
-def grow_forest(rows: np.ndarray, spread: np.ndarray, weight: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS,
-                seed: int = 7) -> list[tuple]:
-    """Random trees as arrays (feature, split, left child, path length).
+def grow_tree(rows: np.ndarray, spread: np.ndarray, weight: np.ndarray, seed: int) -> tuple:
+    """A random tree as arrays (feature, split, left child, path length).
 
     A split may fall outside the values seen, by up to a quarter of the
     feature's ``spread``: a value that no grown row has then ends its path at
     once, even where all grown rows agree. Features are drawn by ``weight``.
     The right child follows the left one; a leaf has feature -1 and holds the
-    path length of rows that end there.
+    path length of rows that end there. The depth is bounded, and with it the
+    size of the tree, however many rows it is grown on.
+    """
+    random, chances = np.random.default_rng(seed), np.cumsum(weight)
+    deepest = int(np.ceil(np.log2(TREE_ROWS))) + 4
+    feature, split, child, length = [-1], [0.0], [0], [0.0]
+    todo = [(0, rows, 0)]
+    while todo:
+        node, part, depth = todo.pop()
+        if depth >= deepest or len(part) < 2:
+            length[node] = depth + float(_path_bias(len(part)))
+            continue
+        f = int(np.searchsorted(chances, random.random() * chances[-1]))
+        at = random.uniform(part[:, f].min() - spread[f] / 4, part[:, f].max() + spread[f] / 4)
+        feature[node], split[node], child[node] = f, at, len(feature)
+        feature += [-1, -1]
+        split += [0.0, 0.0]
+        child += [0, 0]
+        length += [depth + 1.0, depth + 1.0]
+        for k, own in enumerate((part[part[:, f] < at], part[part[:, f] >= at])):
+            if len(own):
+                todo.append((child[node] + k, own, depth + 1))
+    return np.array(feature), np.array(split), np.array(child), np.array(length)
+
+
+def grow_forest(rows: DataFrame, spread: np.ndarray, weight: np.ndarray, trees: int = TREES) -> list[tuple]:
+    """Trees grown on all ``features`` of ``rows``, dealt out by the hash of ``id``."""
+    count = rows.count()
+    if not count:
+        return []
+    shares = min(trees, -(-trees * TREE_ROWS // count))
+    first = F.pmod(F.xxhash64("id", F.lit("tree")), F.lit(trees))
+    dealt = rows.select("features", F.explode(F.sequence(first, first + shares - 1)).alias("tree")) \
+                .select("features", F.pmod("tree", F.lit(trees)).alias("tree"))
+
+    def grow(key: tuple, part: pa.Table) -> pa.Table:
+        values = np.array(part["features"].to_pylist(), float)
+        # rows arrive in any order
+        grown = grow_tree(values[np.lexsort(values.T)], spread, weight, key[0].as_py())
+        return pa.table({"tree": [key[0].as_py()], **{c: [a] for c, a in zip(_TREE.fieldNames()[1:], grown)}})
+
+    return [tuple(np.array(a) for a in r[1:]) for r in dealt.groupBy("tree").applyInArrow(grow, _TREE).orderBy("tree").collect()]
+
+
+_TREE = T.StructType([T.StructField("tree", T.LongType()), T.StructField("feature", T.ArrayType(T.LongType())),
+                      T.StructField("split", T.ArrayType(T.DoubleType())), T.StructField("child", T.ArrayType(T.LongType())),
+                      T.StructField("length", T.ArrayType(T.DoubleType()))])
+
+
+def separation(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's standard deviation, and how far its distribution differs
+    between good and bad rows, cubed: the largest gap between the two cumulative
+    shares, 0 to 1. All ones where either is empty.
+
+    Texts without words say nothing about the gap. Values are counted in half
+    precision, so that no task holds more than the few thousand of them.
     """
-    random, forest, chances = np.random.default_rng(seed), [], np.cumsum(weight)
-    deepest = int(np.ceil(np.log2(max(2, tree_rows)))) + 4
-    for _ in range(trees if len(rows) else 0):
-        sample = rows[random.choice(len(rows), min(tree_rows, len(rows)), replace=False)]
-        feature, split, child, length = [-1], [0.0], [0], [0.0]
-        todo = [(0, sample, 0)]
-        while todo:
-            node, part, depth = todo.pop()
-            if depth >= deepest or len(part) < 2:
-                length[node] = depth + float(_path_bias(len(part)))
-                continue
-            f = int(np.searchsorted(chances, random.random() * chances[-1]))
-            at = random.uniform(part[:, f].min() - spread[f] / 4, part[:, f].max() + spread[f] / 4)
-            feature[node], split[node], child[node] = f, at, len(feature)
-            feature += [-1, -1]
-            split += [0.0, 0.0]
-            child += [0, 0]
-            length += [depth + 1.0, depth + 1.0]
-            for k, own in enumerate((part[part[:, f] < at], part[part[:, f] >= at])):
-                if len(own):
-                    todo.append((child[node] + k, own, depth + 1))
-        forest.append((np.array(feature), np.array(split), np.array(child), np.array(length)))
-    return forest
-
-
-def separation(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """How far each feature's distribution differs between good and bad rows,
-    cubed: the largest gap between the two cumulative shares, 0 to 1. All ones
-    where either is empty."""
-    if not len(good) or not len(bad):
-        return np.ones(_FEATURES)
-    gaps = []
-    for a, b in zip(np.sort(good, 0).T, np.sort(bad, 0).T):
-        at = np.concatenate([a, b])
-        gaps.append(np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max())
-    return np.array(gaps) ** 3 + 1e-6
+    values = rows.select("good", (F.col("features")[0] > 0).alias("fine"), F.posexplode("features").alias("f", "value"))
+    spread, weight = np.ones(_FEATURES), np.ones(_FEATURES)
+    for r in values.groupBy("f").agg(F.stddev_pop("value").alias("spread")).collect():
+        spread[r.f] = r.spread
+    scale = F.pow(F.lit(2.0), F.lit(10) - F.floor(F.log2("value")))
+    rounded = F.when(F.col("value") > 0, F.floor(F.col("value") * scale) / scale).otherwise(F.lit(0.0))
+    counts = values.where("fine").groupBy("f", rounded.alias("value")).agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    every = Window.partitionBy("f")
+    share = lambda c: F.sum(c).over(every.orderBy("value")) / F.nullif(F.sum(c).over(every), F.lit(0))
+    gaps = counts.select("f", F.abs(share("good") - share("bad")).alias("gap")).groupBy("f").agg(F.max("gap").alias("gap"))
+    for r in gaps.where("gap IS NOT NULL").collect():
+        weight[r.f] = r.gap ** 3 + 1e-6
+    return spread, weight
 
 
 def path_lengths(forest: list[tuple], rows: np.ndarray) -> np.ndarray:
@@ -172,43 +209,52 @@ def path_lengths(forest: list[tuple], rows: np.ndarray) -> np.ndarray:
     return total / max(1, len(forest))
 
 
-def calibrate(good: np.ndarray, bad: np.ndarray, max_good_rejected: float = MAX_GOOD_REJECTED) -> float:
+def calibrate(steps: np.ndarray, good: np.ndarray, bad: np.ndarray,
+              max_good_rejected: float = MAX_GOOD_REJECTED) -> float:
     """The path length below which rows are rejected.
 
-    At most the given share of the good rows lies below it. Without bad rows
-    there is nothing to reject.
+    ``good`` and ``bad`` count the rows whose path length lies in each of the
+    ascending ``steps``. At most the given share of the good rows lies below the
+    result. Without bad rows there is nothing to reject.
     """
-    if not len(good) or not len(bad):
+    if not good.sum() or not bad.sum():
         return 0.0
-    below = np.sort(good)[int(max_good_rejected * len(good))]
-    caught = bad[bad < below]
+    below = steps[np.searchsorted(np.cumsum(good), int(max_good_rejected * good.sum()), side="right")]
+    caught = steps[(steps < below) & (bad > 0)]
     # halfway between the last rejected bad row and the first kept good one
-    return float((caught.max() + below) / 2) if len(caught) else 0.0
+    return float((caught.max() + 1 + below) / 2 * LENGTH_STEP) if len(caught) else 0.0
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
-        label: str = "quality", sample_rows: int = SAMPLE_ROWS,
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "quality",
         max_good_rejected: float = MAX_GOOD_REJECTED) -> tuple[list[tuple], float]:
-    """Forest and threshold from at most ``sample_rows`` labelled rows.
+    """Forest and threshold from all labelled rows.
 
-    The sample is the same on every run: the ids with the smallest hashes.
-    Half of its good rows grow the forest, all others set the threshold.
+    Half of the good rows grow the forest, all others set the threshold. Only the
+    trees and counts of bounded number reach the driver.
     """
-    chosen = (labels.select(column_ref(id_column).alias("id"), column_ref(label).alias("label"))
-              .dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample_rows))
-    texts = docs.select(column_ref(id_column).alias("id"), column_ref(text).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id")
-    rows = (map_documents(sample, "text", ["id", "label"], _features, T.StructType([_FEATURE_FIELD]))
-            .groupBy("row.id").agg(F.first("row.label").alias("label"), F.first("features").alias("features"))
-            .orderBy("id").collect())
-    values = np.array([r["features"] for r in rows], float).reshape(-1, _FEATURES)
-    good = np.array([r["label"] == 1 for r in rows], bool)
-    grown, held = np.flatnonzero(good)[::2], np.flatnonzero(good)[1::2]
-    fine = values[:, 0] > 0
-    forest = grow_forest(values[grown], values.std(0) if len(values) else np.ones(_FEATURES),
-                         separation(values[good & fine], values[~good & fine]))
-    return forest, calibrate(path_lengths(forest, values[held]), path_lengths(forest, values[~good]),
-                             max_good_rejected)
+    marked = (labels.select(column_ref(id_column).alias("id"), column_ref(label).alias("label"))
+              .dropna().groupBy("id").agg((F.min("label") == 1).alias("good")))
+    # statistics are joined, not texts: those would have to be shuffled
+    texts = docs.select(column_ref(id_column).alias("id"), column_ref(text).alias("text")).where("id IS NOT NULL")
+    rows = (map_documents(texts, "text", ["id"], _features, T.StructType([_FEATURE_FIELD]))
+            .select("row.id", "features").join(marked, "id")
+            .groupBy("id").agg(F.first("good").alias("good"), F.min("features").alias("features"))
+            .withColumn("grows", F.col("good") & (F.pmod(F.xxhash64("id"), F.lit(2)) == 0)).persist())
+    try:
+        forest = grow_forest(rows.where("grows"), *separation(rows))
+        lengths = rows.where("NOT grows").select("good", _path_length(forest)("features").alias("length"))
+        tally = (lengths.groupBy(F.floor(F.col("length") / LENGTH_STEP).alias("step"))
+                 .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("step").collect())
+    finally:
+        rows.unpersist()
+    return forest, calibrate(*np.array(tally, np.int64).reshape(-1, 3).T, max_good_rejected)
+
+
+def _path_length(forest: list[tuple]):
+    @F.pandas_udf(T.DoubleType())
+    def length(features: pd.Series) -> pd.Series:
+        return pd.Series(path_lengths(forest, np.stack(features.to_numpy())) if len(features) else [], dtype=float)
+    return length
 
 
 _FEATURE_FIELD = T.StructField("features", T.ArrayType(T.DoubleType()))

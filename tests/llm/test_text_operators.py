@@ -339,6 +339,26 @@ def test_quality_rules_keep_good_documents(labelled, odd_docs, no_docs):
     assert quality_rules.keep_good_documents(no_docs, labelled).count() == 0
 
 
+def test_quality_rules_learn_from_every_labelled_row(spark):
+    # texts made up for the test
+    good = [(i, "plain words in a row that say little about anything at all " * 2) for i in range(6000)]
+    bad = [(i, "# | # | # | # | # | # | # | # | # | # | # | #") for i in range(6000, 6500)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string").repartition(4)
+    seen = spark.sparkContext.accumulator(0)
+    grown = quality_rules.calibrate
+
+    def counted(steps, good, bad, *rest):
+        seen.add(int(good.sum() + bad.sum()))
+        return grown(steps, good, bad, *rest)
+
+    labels = docs.selectExpr("doc_id", "int(doc_id < 6000) AS quality")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality_rules, "calibrate", counted)
+        quality_rules.fit(docs, labels)
+    halves = labels.selectExpr("quality = 1 AND pmod(xxhash64(doc_id), 2) = 0 AS grows")
+    assert seen.value == halves.where("NOT grows").count() > 3000
+
+
 def test_rule_counts_match_a_plain_count():
     text = "a b c d e f\na b c d e f\n\n \nx € | y\na b c d e f"
     found = quality_rules.rule_statistics(pa.array([text, None, "b a c d e a b c d e", text]))
