@@ -55,7 +55,11 @@ ANCHOR_SHARE = 32
 MOST_TASKS = 1 << 14
 
 #: Bytes of text stretches among which a task looks for equal ones before it sends them.
-MAX_HELD_BYTES = 24 << 20
+#: They are held several times over, also by the JVM that receives them.
+MAX_HELD_BYTES = 8 << 20
+
+#: Bytes of text whose anchors are looked for at a time, which takes some 45 times as much memory.
+PIECE_BYTES = 1 << 18
 
 #: A frequent anchor has stretches of more than this share of a bucket.
 FREQUENT = 1 / 4
@@ -77,7 +81,17 @@ _LAST_ID = (1 << 63) - 1
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of string starts with the same anchor: (first start, number of
-    starts, document, hash of the anchor). Strings never cross documents."""
+    starts, document, hash of the anchor). Strings never cross documents, so
+    some documents are searched at a time."""
+    edges = np.flatnonzero(np.diff(offsets[:-1] // PIECE_BYTES, prepend=-1, append=-1))
+    found = [_anchor_runs(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
+             for a, b in zip(edges, edges[1:])] or [_anchor_runs(data, offsets, length)]
+    first, count, doc, marks = zip(*found)
+    return (np.concatenate([f + offsets[a] for f, a in zip(first, edges)] or first), np.concatenate(count),
+            np.concatenate([d + a for d, a in zip(doc, edges)] or doc), np.concatenate(marks))
+
+
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     size = int(offsets[-1])
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     own = np.arange(size) + length <= offsets[1:][doc]

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == cut_plainly(texts, repeated_passages.LENGTH)
 
 
+def test_anchors_of_a_block_take_little_memory():
+    texts = np.random.default_rng(2).integers(97, 123, 1 << 21, np.uint8)
+    tracemalloc.start()
+    try:
+        first, count, doc, _ = repeated_passages.anchor_runs(texts, np.arange(0, (1 << 21) + 1, 2048), 50)
+        assert tracemalloc.get_traced_memory()[1] < 15 * len(texts)
+    finally:
+        tracemalloc.stop()
+    # every string of 50 bytes within a document belongs to one run
+    assert (np.bincount(doc, count) == 2048 - 49).all() and (first // 2048 == doc).all()
+
+
 def test_a_passage_of_all_texts_fills_no_bucket(spark):
     pick = random.Random(5)
     own = lambda: "".join(pick.choices("abcdefgh ", k=90))
