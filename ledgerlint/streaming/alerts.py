@@ -129,7 +129,7 @@ def _sink(spark: SparkSession, out_dir: str, checkpoint: str, rules: DataFrame,
         written = spark.read.parquet(f"{out_dir}/alerts/batch={batch_id}")
         written.where("delivered").drop("delivered") \
                .write.mode("overwrite").parquet(f"{out_dir}/outbox/batch={batch_id}")
-        touched = history.groupBy(*ops.DEVICE).agg(
+        touched = history.where("ends_chunk").groupBy(*ops.DEVICE).agg(
             F.max_by(F.struct(F.col("value_text").alias("last_value"), "retry_qty", "alert_open",
                               F.col("polled_at").alias("last_polled"), F.col("reading_id").alias("last_id")),
                      F.struct("polled_at", "reading_id")).alias("s")).select(*ops.DEVICE, "s.*")
