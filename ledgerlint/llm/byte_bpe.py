@@ -83,14 +83,24 @@ def _in_workers(spark: SparkSession, ranks: dict[bytes, int]):
     return codec
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str = "text",
+                 check: bool = False) -> DataFrame:
     """Struct ``row`` with the columns ``keep``, and ``ids``, the tokens of the
-    whole text. A null or empty text has none."""
+    whole text. A null or empty text has none.
+
+    With ``check`` the ids of each text are decoded again at once, by the same
+    worker and codec; a text whose bytes do not come back fails the job.
+    """
     codec = _in_workers(docs.sparkSession, ranks)
 
+    def tokens(text: str) -> np.ndarray:
+        ids = codec().encode(text)
+        if check and codec().decode(ids) != text.encode():
+            raise ValueError("tokens do not decode to the text")
+        return np.array(ids, np.int32)
+
     def compute(texts: pa.Array) -> dict:
-        encode = codec().encode
-        return {"ids": pa.array([encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))}
+        return {"ids": pa.array([tokens(t.as_py() or "") for t in texts], pa.list_(pa.int32()))}
 
     return map_documents(docs, text, keep, compute, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
@@ -138,10 +148,5 @@ def tokenize_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     The ids are decoded again; a document whose bytes do not come back fails the job.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir, RANK_FILE))
-    tokens = encode_texts(docs.withColumn("original", F.sha2(F.coalesce("text", F.lit("")), 256)), ranks,
-                          ["doc_id", "original"])
-    same = F.sha2("decoded", 256) == F.col("row.original")
-    return decode_tokens(tokens, ranks).select(
-        *kept(tokens, ["doc_id"]), F.when(same, F.col("ids")).otherwise(
-            F.raise_error(F.lit("tokens do not decode to the text"))).alias("ids"),
-        F.size("ids").cast("long").alias("n_tokens"))
+    tokens = encode_texts(docs, ranks, ["doc_id"], check=True)
+    return tokens.select(*kept(tokens, ["doc_id"]), "ids", F.size("ids").cast("long").alias("n_tokens"))

@@ -198,6 +198,20 @@ def test_tokens_of_odd_rows(odd_docs, no_docs):
     assert byte_bpe.token_digests(no_docs).count() == 0
 
 
+def test_tokens_are_checked_where_they_are_made(spark, odd_docs, ranks, monkeypatch):
+    tokens = byte_bpe.tokenize_documents(odd_docs, os.environ["TOKENIZER_DIR"])
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    # a second Python step would need a second worker, with its own ranks, for each task
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    codec = byte_bpe.Codec(ranks)
+    codec.decode = lambda ids: b"?"
+    monkeypatch.setattr(byte_bpe, "_in_workers", lambda *_: lambda: codec)
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    monkeypatch.setattr(byte_bpe, "map_documents", lambda docs, text, keep, compute, fields: compute)
+    with pytest.raises(ValueError, match="do not decode"):
+        byte_bpe.encode_texts(docs, ranks, [], check=True)(pa.array(["some text"]))
+
+
 # licenses -----------------------------------------------------------------
 
 def test_licenses(spark, odd_docs, no_docs):
